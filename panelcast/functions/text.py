@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship these helpers to Python workers by value, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,12 +44,12 @@ def normalize_name(value: str | None) -> str | None:
     return " ".join(value.split()).casefold()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _slug_udf(values: pd.Series) -> pd.Series:
     return values.map(slug_text, na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normalize_name_udf(values: pd.Series) -> pd.Series:
     return values.map(normalize_name, na_action="ignore")
 

@@ -294,3 +294,52 @@ def per_hotel_lag_screen(observations: DataFrame, signals: DataFrame, lags=(0,)
     m = m.where((F.col("n") >= min_n) & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")))
     return m.select("hotel_id", "feature", F.col("lag_days").cast("int").alias("lag_days"),
                     F.col("n").cast("long").alias("n"), _r().alias("pearson_r"))
+
+
+def _feature_prefixes(features: DataFrame) -> DataFrame:
+    """(feature, prefix) for every prefix of a feature name that ends at an underscore, from 'trends_x_' on."""
+    parts = F.split(F.col("feature"), "_")
+    prefixes = F.transform(
+        F.sequence(F.lit(2), F.greatest(F.size(parts) - 1, F.lit(2))),
+        lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "_"), F.lit("_")),
+    )
+    return features.select("feature", F.explode(prefixes).alias("prefix"))
+
+
+def market_signal_screen(observations: DataFrame, hotels: DataFrame, markets: DataFrame, signals: DataFrame,
+                         lags=(0,) + tuple(SIGNAL_LAGS), min_n: int = MIN_PAIRS) -> DataFrame:
+    """Correlate each market's daily mean occupancy with its own country's signals at several lags.
+
+    Each market has its own date axis (its sorted series dates); lag k takes the signal k positions
+    earlier on it. A signal belongs to a market when its name starts with 'trends_' + slug(country) + '_';
+    the match is an equi-join on the candidate prefixes of each signal name.
+    """
+    from panelcast.functions.text import slug
+
+    series = (
+        observations.join(hotels.select("hotel_id", "market_code"), "hotel_id")
+        .groupBy("market_code", F.col("stay_date").alias("date"))
+        .agg(F.avg("occupancy_rate").alias("y"))
+    )
+    w = Window.partitionBy("market_code").orderBy("date")
+    axis = series.select("market_code", "date", "y", (F.row_number().over(w) - 1).alias("position"))
+    prefixes = _feature_prefixes(signals.select("feature").distinct())
+    own = markets.select("market_code", F.concat(F.lit("trends_"), slug("country_name"), F.lit("_")).alias("prefix"))
+    feature_market = prefixes.join(F.broadcast(own), "prefix").select("market_code", "feature").distinct()
+    sig = signals.join(feature_market, "feature").join(
+        axis.select("market_code", F.col("date").alias("obs_date"), "position"), ["market_code", "obs_date"]
+    )
+    shifted = sig.select(
+        "market_code", "feature", "value",
+        F.explode(F.array(*[F.lit(int(k)) for k in lags])).alias("lag_days"), "position",
+    ).withColumn("position", F.col("position") + F.col("lag_days"))
+    pairs = shifted.join(axis.select("market_code", "position", "y"), ["market_code", "position"])
+    x, y = F.col("value"), F.col("y")
+    m = pairs.groupBy("market_code", "feature", "lag_days").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"),
+        F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"), F.min(x).alias("xmin"), F.max(x).alias("xmax"),
+        F.min(y).alias("ymin"), F.max(y).alias("ymax"),
+    )
+    m = m.where((F.col("n") >= min_n) & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")))
+    return m.select("market_code", "feature", F.col("lag_days").cast("int").alias("lag_days"),
+                    F.col("n").cast("long").alias("n"), _r().alias("pearson_r"))

@@ -117,3 +117,30 @@ class Workflow:
     def observation_panel(self) -> DataFrame:
         """Panel keys and target without the signal map: (date, hotel_id, occupancy_rate)."""
         return self.observations.select(F.col("stay_date").alias("date"), "hotel_id", "occupancy_rate")
+
+    # -- features -------------------------------------------------------------------------------------
+    @cached_property
+    def feature_panel(self) -> DataFrame:
+        """Every panel row with all features, computed before any row is dropped."""
+        from panelcast.operators.features import feature_panel
+
+        return self.materialize(feature_panel(self.observations, self.axis, self.signals, self.selected), "feature_panel")
+
+    @cached_property
+    def feature_table(self) -> DataFrame:
+        """Rows complete for both feature sets; written as the modelling export."""
+        from panelcast.operators.features import feature_table
+
+        return self.materialize(feature_table(self.feature_panel), "feature_table")
+
+    @cached_property
+    def benchmark_table(self) -> DataFrame:
+        from panelcast.operators.features import benchmark_feature_table
+
+        return benchmark_feature_table(self.feature_table)
+
+    def feature_sets(self) -> dict[str, list[str]]:
+        """Numeric inputs of the two feature sets; the hotel is added as a categorical block."""
+        from panelcast.operators.features import AUGMENTED, BASELINE, BASELINE_NUMERIC
+
+        return {BASELINE: list(BASELINE_NUMERIC), AUGMENTED: list(BASELINE_NUMERIC) + list(self.selected_names)}
