@@ -41,7 +41,7 @@ def stable_order(train: DataFrame, keys=("hotel_id", "date"), partitions: int =
 
 
 def fit_forest(train: DataFrame, label: str = "occupancy_rate", trees: int = 400, min_leaf: int = 3, seed: int = 42,
-               max_depth: int = 12, max_bins: int = 32, partitions: int = 8):
+               max_depth: int = 8, max_bins: int = 16, partitions: int = 8):
     """Regression forest: every feature considered at each split, bootstrap rows, fixed seed."""
     rf = RandomForestRegressor(
         featuresCol="features", labelCol=label, predictionCol="prediction", numTrees=trees,

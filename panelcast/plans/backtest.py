@@ -35,7 +35,7 @@ class ModelSettings:
     trees: int = 400
     min_leaf: int = 3
     seed: int = 42
-    max_depth: int = 12
+    max_depth: int = 8
 
 
 @dataclass

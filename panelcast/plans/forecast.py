@@ -297,3 +297,56 @@ def run_feature_ablation(spark: SparkSession, folder: str, sizes=(0, 3, 5, 8), t
     return per_fold.groupBy("feature_set").agg(
         F.avg("MAE").alias("avg_MAE"), F.avg("RMSE").alias("avg_RMSE"), F.avg("R2").alias("avg_R2")
     )
+
+
+# -- all stages -------------------------------------------------------------------------------------------
+STAGES = ("holdout", "same_window", "walk_forward", "same_window_benchmark", "walk_forward_benchmark")
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a finished write left its _SUCCESS marker at ``path`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def _stage_results(bt: Backtest, stage: str) -> DataFrame:
+    """(dataset, model, RMSE) of one stage; walk-forward stages report the mean of fold RMSEs."""
+    wf = bt.wf
+    if stage == "holdout":
+        results = bt.holdout()[0]
+    elif stage == "same_window":
+        results = bt.same_window()[0]
+    elif stage == "walk_forward":
+        results = M.fold_summary(bt.walk_forward()[0]).withColumnRenamed("mean_RMSE", "RMSE")
+    elif stage == "same_window_benchmark":
+        results = bt.same_window(wf.benchmark_table, with_rules=True, name="same_window_benchmark")[0]
+    else:
+        folds = bt.walk_forward(wf.benchmark_table, with_rules=True, suffix="", name="walk_forward_benchmark")[0]
+        results = M.fold_summary(folds).withColumnRenamed("mean_RMSE", "RMSE")
+    return results.select("dataset", "model", "RMSE")
+
+
+def stage_scoreboard(spark: SparkSession, folder: str, out: str, settings: ModelSettings | None = None) -> DataFrame:
+    """Run every modelling stage in order, writing each stage's results under ``out``; a rerun resumes at
+    the first stage without written results. Returns per stage the best baseline, augmented and naive RMSE."""
+    wf = Workflow(spark, folder, workspace=f"{out}/work")
+    bt = Backtest(wf, settings)
+    for stage in STAGES:
+        path = f"{out}/stages/{stage}"
+        if not _committed(spark, path):
+            _stage_results(bt, stage).withColumn("stage", F.lit(stage)).write.mode("overwrite").parquet(path)
+    stages = spark.read.parquet(*[f"{out}/stages/{s}" for s in STAGES])
+    best = stages.groupBy("stage").agg(
+        F.min(F.when(F.col("dataset").startswith(BASELINE), F.col("RMSE"))).alias("best_baseline_rmse"),
+        F.min(F.when(F.col("dataset").startswith(AUGMENTED), F.col("RMSE"))).alias("best_trends_rmse"),
+        F.min(F.when(F.col("model") == RULE, F.col("RMSE"))).alias("best_naive_rmse"),
+    )
+    return best.withColumn("uplift", F.col("best_baseline_rmse") - F.col("best_trends_rmse"))
+
+
+def run_stage_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
+    from panelcast.session import new_workspace
+
+    return stage_scoreboard(spark, folder, new_workspace(spark, "stage_scoreboard"))
