@@ -473,3 +473,67 @@ RULE_FOLD_RMSE_MATRIX = FEATURE_ROWS + _walk_forward("bench") + _FOLD_RULES + ""
 SELECT fold, avg(RMSE) FILTER (WHERE dataset = 'NaivePersistence') AS NaivePersistence_RuleBased,
   avg(RMSE) FILTER (WHERE dataset = 'SeasonalNaive7') AS SeasonalNaive7_RuleBased
 FROM fold_metrics GROUP BY fold"""
+
+MARKET_DAILY_OCCUPANCY = "WITH " + OBSERVATIONS + """
+SELECT h.market_code, o.stay_date, count(DISTINCT o.hotel_id) AS hotels, avg(o.occupancy_rate) AS mean_occupancy
+FROM obs o JOIN hotels h USING (hotel_id) GROUP BY ALL"""
+
+TRAIN_PREPROCESS_STATS = FEATURE_ROWS + _holdout("ft") + """,
+train AS (SELECT * FROM split WHERE role = 'train'),
+long AS (
+  SELECT 'month' AS feature, CAST(month(date) AS DOUBLE) AS v FROM train
+  UNION ALL SELECT 'day_of_week', CAST(isodow(date) - 1 AS DOUBLE) FROM train
+  UNION ALL SELECT 'week_of_year', CAST(weekofyear(date) AS DOUBLE) FROM train
+  UNION ALL SELECT 'doy_sin', sin(2 * pi() * dayofyear(date) / 365.25) FROM train
+  UNION ALL SELECT 'doy_cos', cos(2 * pi() * dayofyear(date) / 365.25) FROM train
+  UNION ALL SELECT 'occupancy_lag_7', occupancy_lag_7 FROM train
+  UNION ALL SELECT 'occupancy_lag_14', occupancy_lag_14 FROM train
+  UNION ALL SELECT 'occupancy_lag_28', occupancy_lag_28 FROM train
+  UNION ALL
+  SELECT sel.feature || '_lag_' || CAST(sel.lag_days AS VARCHAR), l.lagged_value
+  FROM train t JOIN slags l ON l.date = t.date JOIN sel ON sel.feature = l.feature AND sel.lag_days = l.lag_days),
+med AS (SELECT feature, median(v) AS median FROM long GROUP BY feature)
+SELECT l.feature, m.median, avg(coalesce(l.v, m.median)) AS mean,
+  CASE WHEN stddev_pop(coalesce(l.v, m.median)) = 0 THEN 1.0 ELSE stddev_pop(coalesce(l.v, m.median)) END AS scale
+FROM long l JOIN med m USING (feature) GROUP BY l.feature, m.median"""
+
+
+def _t_test_p(keys: str, source: str) -> str:
+    """Two-sided t-test p-value of (r, n) rows of ``source``, integrating the t density by Simpson's rule
+    from 0 to min(t, 40) in 4000 steps (beyond t = 40 the tail is below 1e-10 for n >= 11)."""
+    return f""",
+pt AS (SELECT {keys}, r, n, CAST(n - 2 AS DOUBLE) AS df,
+         least(abs(r) * sqrt((n - 2) / greatest(1 - r * r, 1e-300)), 40.0) AS t FROM {source}),
+grid AS (SELECT i FROM range(0, 4001) g(i)),
+pint AS (
+  SELECT {keys}, greatest(0.0, 1 - 2 * (max(t) / 4000 / 3) * sum(
+      CASE WHEN i = 0 OR i = 4000 THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END *
+      exp(lgamma((df + 1) / 2) - lgamma(df / 2)) / sqrt(df * pi()) *
+      power(1 + (i * t / 4000) * (i * t / 4000) / df, -(df + 1) / 2))) AS p
+  FROM pt CROSS JOIN grid WHERE r IS NOT NULL AND abs(r) < 1 GROUP BY {keys}),
+pvals AS (
+  SELECT pt.{keys.replace(', ', ', pt.')}, CASE WHEN r IS NULL THEN NULL WHEN abs(r) >= 1 THEN 0.0 ELSE pint.p END AS p
+  FROM pt LEFT JOIN pint USING ({keys}))"""
+
+
+LAG_CORRELATIONS = LAG_PEARSON + """,
+rn AS (SELECT feature, lag_days, pearson_r AS r, n FROM sweep)""" + _t_test_p("feature, lag_days", "rn") + """
+SELECT s.lag_days, s.feature, s.n, s.pearson_r, pv.p AS pearson_p
+FROM sweep s JOIN pvals pv USING (feature, lag_days)"""
+
+SAME_DAY_SCREEN = "WITH " + OBSERVATIONS + ",\n" + SIGNALS + """,
+pairs AS (SELECT s.feature, s.value AS x, o.occupancy_rate AS y FROM sig s JOIN obs o ON o.stay_date = s.obs_date),
+kept AS (SELECT feature FROM pairs GROUP BY feature HAVING count(*) >= 11 AND min(x) < max(x)),
+ranks AS (
+  SELECT p.feature, x, y,
+    rank() OVER (PARTITION BY p.feature ORDER BY x) + (count(*) OVER (PARTITION BY p.feature, x) - 1) / 2.0 AS rx,
+    rank() OVER (PARTITION BY p.feature ORDER BY y) + (count(*) OVER (PARTITION BY p.feature, y) - 1) / 2.0 AS ry
+  FROM pairs p JOIN kept USING (feature)),
+sd AS (
+  SELECT feature, count(*) AS n, CASE WHEN min(y) < max(y) THEN corr(y, x) END AS pearson_r,
+    CASE WHEN min(y) < max(y) THEN corr(ry, rx) END AS spearman_rho
+  FROM ranks GROUP BY feature),
+both_r AS (SELECT feature || '|p' AS k, pearson_r AS r, n FROM sd UNION ALL SELECT feature || '|s', spearman_rho, n FROM sd)""" \
+    + _t_test_p("k", "both_r") + """
+SELECT sd.feature, sd.n, sd.pearson_r, pp.p AS pearson_p, sd.spearman_rho, ps.p AS spearman_p
+FROM sd JOIN pvals pp ON pp.k = sd.feature || '|p' JOIN pvals ps ON ps.k = sd.feature || '|s'"""

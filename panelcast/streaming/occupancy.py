@@ -40,23 +40,26 @@ def merge_report_batch(batch: DataFrame, table_path: str, quarantine_path: str,
 
 
 def merge_daily_batches(reports: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Merge reports split into batches by the UTC date of arrival, every batch into its own segment.
+    """Backfill: merge reports split into daily batches by the UTC date of arrival.
 
-    Each batch's segment depends on that batch alone, so all of them are written by one distributed job;
-    the result is the same as merging the days one after another.
+    Merging is an associative, idempotent max per key, so the daily batches of one arrival month can be
+    merged together; each month lands in its own segment ('yyyy-MM') in one distributed job, which gives the
+    same table as merging the days one after another while writing tens of segments instead of thousands.
+    Re-running the backfill rewrites identical segments. Day-by-day merges (``merge_report_batch``) can
+    follow on the same table.
     """
-    day = utc_date("received_at").cast("string")
-    keyed = reports.withColumn("_batch", day)
+    month = F.date_format(utc_date("received_at"), "yyyy-MM")
+    keyed = reports.withColumn("_batch", month)
     usable = keyed.where(usable_rate())
     best = F.max(F.struct("received_at", "report_id", "occupancy_rate")).alias("_b")
     per_batch = usable.groupBy("_batch", "hotel_id", "stay_date").agg(best).select(
         "_batch", "hotel_id", "stay_date", "_b.occupancy_rate", "_b.report_id", "_b.received_at"
     )
-    segments.write_segment(per_batch.drop("_batch"), table_path, per_batch["_batch"])
+    segments.write_segment(per_batch, table_path, segment_col="_batch")
     bad = keyed.where(~usable_rate()).select(
         "report_id", "hotel_id", "stay_date", "received_at", "source", reject_reason().alias("reason"), "_batch"
     ).dropDuplicates(["report_id"])
-    segments.write_segment(bad.drop("_batch"), quarantine_path, bad["_batch"])
+    segments.write_segment(bad, quarantine_path, segment_col="_batch")
 
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -65,23 +68,34 @@ def current_table(spark: SparkSession, table_path: str) -> DataFrame:
     return cur.select(*OBSERVATION_COLUMNS)
 
 
-def report_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Raw reports read as a stream from a Parquet file or folder, with the explicit schema."""
-    reader = spark.readStream.schema(OCCUPANCY_SCHEMA)
+def _stream_reader(spark: SparkSession, schema, files_per_trigger: int | None, file_glob: str | None):
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader
+
+
+def report_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
+                  file_glob: str | None = None) -> DataFrame:
+    """Raw reports read as a stream from the Parquet files of a folder (optionally those matching
+    ``file_glob``), with the explicit schema; new files are picked up as they land."""
+    reader = _stream_reader(spark, OCCUPANCY_SCHEMA, files_per_trigger, file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(path)
 
 
-def signal_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SEARCH_SCHEMA)
+def signal_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
+                  file_glob: str | None = None) -> DataFrame:
+    reader = _stream_reader(spark, SEARCH_SCHEMA, files_per_trigger, file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(path)
 
 
 def start_occupancy_stream(spark: SparkSession, source_path: str, table_path: str, quarantine_path: str,
-                           checkpoint_path: str, files_per_trigger: int | None = None, available_now: bool = True):
+                           checkpoint_path: str, files_per_trigger: int | None = None, available_now: bool = True,
+                           file_glob: str | None = None):
     """Start a streaming query that merges every micro-batch of reports into the observations table.
 
     Progress lives in ``checkpoint_path``; a micro-batch replayed after a stop rewrites its own segment
@@ -91,7 +105,7 @@ def start_occupancy_stream(spark: SparkSession, source_path: str, table_path: st
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_report_batch(batch, table_path, quarantine_path, f"b{batch_id:012d}")
 
-    writer = report_stream(spark, source_path, files_per_trigger).writeStream.foreachBatch(merge).option(
+    writer = report_stream(spark, source_path, files_per_trigger, file_glob).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -112,7 +126,8 @@ def market_daily(observations: DataFrame, hotels: DataFrame) -> DataFrame:
 
 def start_market_stream(spark: SparkSession, source_path: str, hotels: DataFrame, table_path: str,
                         quarantine_path: str, market_path: str, checkpoint_path: str,
-                        files_per_trigger: int | None = None, available_now: bool = True):
+                        files_per_trigger: int | None = None, available_now: bool = True,
+                        file_glob: str | None = None):
     """Streaming query that merges reports and then refreshes the market rows of the stay dates they touch.
 
     The refreshed rows are recomputed from the current observations, so a revision replaces the earlier
@@ -128,7 +143,7 @@ def start_market_stream(spark: SparkSession, source_path: str, hotels: DataFrame
         refreshed = market_daily(current, hotels).withColumn("version", F.lit(batch_id).cast("long"))
         segments.write_segment(refreshed, market_path, key)
 
-    writer = report_stream(spark, source_path, files_per_trigger).writeStream.foreachBatch(merge).option(
+    writer = report_stream(spark, source_path, files_per_trigger, file_glob).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -18,12 +18,15 @@ from panelcast.operators.ingest import latest_per_key
 SEGMENT = "segment"
 
 
-def write_segment(df: DataFrame, path: str, segment: str | F.Column) -> None:
-    """Replace segment(s) of the table at ``path`` with ``df``; a literal names one segment, a column many."""
-    if isinstance(segment, str):
-        tagged = df.withColumn(SEGMENT, F.lit(segment))
+def write_segment(df: DataFrame, path: str, segment: str | None = None, segment_col: str | None = None) -> None:
+    """Replace segment(s) of the table at ``path`` with ``df``: either the one segment named ``segment``, or
+    every segment named by the values of column ``segment_col``."""
+    if segment_col is not None:
+        # One writer per segment: a many-segment backfill then leaves one file per segment.
+        tagged = df.withColumnRenamed(segment_col, SEGMENT).withColumn(SEGMENT, F.col(SEGMENT).cast("string"))
+        tagged = tagged.repartition(SEGMENT)
     else:
-        tagged = df.select("*", segment.cast("string").alias(SEGMENT))
+        tagged = df.withColumn(SEGMENT, F.lit(segment))
     (
         tagged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

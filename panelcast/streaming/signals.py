@@ -44,13 +44,14 @@ def current_signal_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def start_signal_stream(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
-                        files_per_trigger: int | None = None, available_now: bool = True):
+                        files_per_trigger: int | None = None, available_now: bool = True,
+                        file_glob: str | None = None):
     """Streaming query merging every micro-batch of exports into the signals table (checkpointed)."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_export_batch(batch, table_path, f"b{batch_id:012d}")
 
-    writer = signal_stream(spark, source_path, files_per_trigger).writeStream.foreachBatch(merge).option(
+    writer = signal_stream(spark, source_path, files_per_trigger, file_glob).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
