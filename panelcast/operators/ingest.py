@@ -29,8 +29,41 @@ def reject_reason(col: str = "occupancy_rate") -> Column:
     return F.when(c.isNull() | F.isnan(c), F.lit("missing_rate")).when(c < 0, F.lit("negative_rate"))
 
 
+_ID_SHIFT = F.lit(str(2**63)).cast("decimal(38,0)")
+_ID_SPAN = F.lit(str(10**20)).cast("decimal(38,0)")
+
+
+def arrival_order(ts: str, ident: str) -> F.Column:
+    """(timestamp, long id) packed into one decimal(38,0) that orders like the pair.
+
+    A fixed-width ordering key keeps keyed max/min aggregates in Spark's hash aggregate (a struct key
+    would force a sort-based aggregate that sorts every input row).
+    """
+    micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
+    return micros * _ID_SPAN + (F.col(ident).cast("decimal(38,0)") + _ID_SHIFT)
+
+
+def arrival_time(packed: F.Column) -> F.Column:
+    return F.timestamp_micros(F.floor(packed / _ID_SPAN).cast("long"))
+
+
+def arrival_id(packed: F.Column) -> F.Column:
+    return ((packed % _ID_SPAN) - _ID_SHIFT).cast("long")
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:
-    """One row per ``keys``: the ``carry`` values of the row that is largest in ``order``."""
+    """One row per ``keys``: the ``order`` and ``carry`` values of the row that is largest in ``order``.
+
+    For the usual (arrival time, id) order the pair is packed into one fixed-width key and the aggregate
+    stays hash-based with map-side partial aggregation; other orders use a max over a struct.
+    """
+    types = dict(df.dtypes)
+    if len(order) == 2 and types.get(order[0]) == "timestamp" and types.get(order[1]) in ("bigint", "int"):
+        packed = arrival_order(*order)
+        agg = df.groupBy(*keys).agg(F.max(packed).alias("_o"), *[F.max_by(c, packed).alias(c) for c in carry])
+        return agg.select(
+            *keys, arrival_time(F.col("_o")).alias(order[0]), arrival_id(F.col("_o")).alias(order[1]), *carry
+        )
     best = F.max(F.struct(*[F.col(c) for c in order + carry])).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + carry])
 

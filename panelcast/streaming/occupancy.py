@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from panelcast.functions.calendar import utc_date
 from panelcast.operators.ingest import (
-    OBSERVATION_COLUMNS, current_observations, rejected_reports, reject_reason, usable_rate,
+    OBSERVATION_COLUMNS, current_observations, latest_per_key, rejected_reports, reject_reason, usable_rate,
 )
 from panelcast.sources.tables import OCCUPANCY_SCHEMA, SEARCH_SCHEMA
 from panelcast.streaming import segments
@@ -51,10 +51,8 @@ def merge_daily_batches(reports: DataFrame, table_path: str, quarantine_path: st
     month = F.date_format(utc_date("received_at"), "yyyy-MM")
     keyed = reports.withColumn("_batch", month)
     usable = keyed.where(usable_rate())
-    best = F.max(F.struct("received_at", "report_id", "occupancy_rate")).alias("_b")
-    per_batch = usable.groupBy("_batch", "hotel_id", "stay_date").agg(best).select(
-        "_batch", "hotel_id", "stay_date", "_b.occupancy_rate", "_b.report_id", "_b.received_at"
-    )
+    per_batch = latest_per_key(usable, ["_batch", "hotel_id", "stay_date"], ["received_at", "report_id"],
+                               ["occupancy_rate"])
     segments.write_segment(per_batch, table_path, segment_col="_batch")
     bad = keyed.where(~usable_rate()).select(
         "report_id", "hotel_id", "stay_date", "received_at", "source", reject_reason().alias("reason"), "_batch"
