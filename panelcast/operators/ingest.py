@@ -29,8 +29,12 @@ def reject_reason(col: str = "occupancy_rate") -> Column:
     return F.when(c.isNull() | F.isnan(c), F.lit("missing_rate")).when(c < 0, F.lit("negative_rate"))
 
 
-_ID_SHIFT = F.lit(str(2**63)).cast("decimal(38,0)")
-_ID_SPAN = F.lit(str(10**20)).cast("decimal(38,0)")
+def _id_shift() -> F.Column:
+    return F.lit(str(2**63)).cast("decimal(38,0)")
+
+
+def _id_span() -> F.Column:
+    return F.lit(str(10**20)).cast("decimal(38,0)")
 
 
 def arrival_order(ts: str, ident: str) -> F.Column:
@@ -40,15 +44,15 @@ def arrival_order(ts: str, ident: str) -> F.Column:
     would force a sort-based aggregate that sorts every input row).
     """
     micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
-    return micros * _ID_SPAN + (F.col(ident).cast("decimal(38,0)") + _ID_SHIFT)
+    return micros * _id_span() + (F.col(ident).cast("decimal(38,0)") + _id_shift())
 
 
 def arrival_time(packed: F.Column) -> F.Column:
-    return F.timestamp_micros(F.floor(packed / _ID_SPAN).cast("long"))
+    return F.timestamp_micros(F.floor(packed / _id_span()).cast("long"))
 
 
 def arrival_id(packed: F.Column) -> F.Column:
-    return ((packed % _ID_SPAN) - _ID_SHIFT).cast("long")
+    return ((packed % _id_span()) - _id_shift()).cast("long")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:

@@ -343,3 +343,10 @@ def market_signal_screen(observations: DataFrame, hotels: DataFrame, markets: Da
     m = m.where((F.col("n") >= min_n) & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")))
     return m.select("market_code", "feature", F.col("lag_days").cast("int").alias("lag_days"),
                     F.col("n").cast("long").alias("n"), _r().alias("pearson_r"))
+
+
+def best_market_leads(market_screen: DataFrame) -> DataFrame:
+    """Per market and own signal, the lag with the largest signed r (ties to the smaller lag)."""
+    w = Window.partitionBy("market_code", "feature").orderBy(F.desc("pearson_r"), F.asc("lag_days"))
+    best = market_screen.where(F.col("pearson_r").isNotNull()).withColumn("_rn", F.row_number().over(w))
+    return best.where(F.col("_rn") == 1).drop("_rn")

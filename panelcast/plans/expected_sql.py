@@ -537,3 +537,28 @@ both_r AS (SELECT feature || '|p' AS k, pearson_r AS r, n FROM sd UNION ALL SELE
     + _t_test_p("k", "both_r") + """
 SELECT sd.feature, sd.n, sd.pearson_r, pp.p AS pearson_p, sd.spearman_rho, ps.p AS spearman_p
 FROM sd JOIN pvals pp ON pp.k = sd.feature || '|p' JOIN pvals ps ON ps.k = sd.feature || '|s'"""
+
+TRAIN_PERIOD_RANKED_LAGS = BASE + """,
+ax_n AS (SELECT date, position, count(*) OVER () AS n FROM axis),
+cut AS (SELECT date AS cut_date FROM ax_n
+        WHERE position = greatest(1, least(CAST(floor(n * CAST(0.8 AS DOUBLE)) AS BIGINT), n - 1))),
+sweep AS (
+  SELECT l.lag_days, l.feature, count(*) AS n,
+    CASE WHEN min(o.occupancy_rate) < max(o.occupancy_rate) THEN corr(o.occupancy_rate, l.lagged_value) END AS pearson_r
+  FROM obs o JOIN slags l ON l.date = o.stay_date
+  WHERE o.stay_date < (SELECT cut_date FROM cut)
+  GROUP BY l.lag_days, l.feature
+  HAVING count(*) >= 11 AND min(l.lagged_value) < max(l.lagged_value))
+SELECT feature, lag_days, pearson_r AS pearson, abs(pearson_r) AS abs_pearson, n,
+  CAST(row_number() OVER (ORDER BY abs(pearson_r) DESC, feature, lag_days) AS INTEGER) AS rank
+FROM sweep WHERE pearson_r IS NOT NULL"""
+
+MARKET_LEAD_SUMMARY = MARKET_SIGNAL_SCREEN.replace(
+    "SELECT market_code, feature, CAST(lag_days AS INTEGER) AS lag_days, count(*) AS n, corr(y, x) AS pearson_r\nFROM pairs GROUP BY ALL\nHAVING count(*) >= 11 AND min(x) < max(x) AND min(y) < max(y)",
+    """, screened AS (
+  SELECT market_code, feature, CAST(lag_days AS INTEGER) AS lag_days, count(*) AS n, corr(y, x) AS pearson_r
+  FROM pairs GROUP BY ALL HAVING count(*) >= 11 AND min(x) < max(x) AND min(y) < max(y))
+SELECT market_code, feature, lag_days, n, pearson_r FROM (
+  SELECT *, row_number() OVER (PARTITION BY market_code, feature ORDER BY pearson_r DESC, lag_days) AS rn
+  FROM screened WHERE pearson_r IS NOT NULL) WHERE rn = 1""",
+)

@@ -77,3 +77,23 @@ def run_signal_screen(spark: SparkSession, folder: str) -> DataFrame:
         "feature", "lag_days", "n", "pearson_r", "rank",
         F.coalesce(F.col("_best"), F.lit(False)).alias("is_best"), "same_day_r", "spearman_rho",
     )
+
+
+def run_train_period_rank_lags(spark: SparkSession, folder: str, test_frac: float = 0.2) -> DataFrame:
+    """Rank signal lags on the training period only: observations dated before the holdout cut of the
+    panel's date axis (position floor(n * (1 - test_frac)), clamped). Lagged signal values still come from
+    the full axis, which only reaches back in time, so no test-period target enters the ranking."""
+    from panelcast.operators.splits import cut_date
+
+    wf = Workflow(spark, folder, name="train_period_rank_lags")
+    cd = cut_date(wf.observations.select(F.col("stay_date").alias("date")), test_frac)
+    train_obs = wf.observations.where(F.col("stay_date") < F.lit(cd))
+    sweep = screening.lag_sweep(train_obs, wf.signals, axis=wf.axis)
+    return screening.rank_lags(sweep)
+
+
+def run_market_lead_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market and own-country signal, the lag at which the signal best leads the market's occupancy."""
+    wf = Workflow(spark, folder, name="market_lead_summary")
+    screen_df = screening.market_signal_screen(wf.observations, wf.hotels, wf.markets, wf.signals)
+    return screening.best_market_leads(screen_df)
