@@ -106,6 +106,36 @@ class Backtest:
         self.wf = wf
         self.spark = wf.spark
         self.settings = settings or ModelSettings()
+        self._fits: dict[tuple, RunOutput] = {}
+
+    # -- fits, shared between stages that train on the same rows -------------------------------------------
+    def _rows_kind(self, table: DataFrame | None) -> str:
+        """'feature_table' when ``table`` holds exactly the feature-table rows (the benchmark table is a
+        filter of it, so equal counts mean equal rows), else 'benchmark_table'."""
+        if table is None or table is self.wf.feature_table:
+            return "feature_table"
+        return "feature_table" if table.count() == self.wf.feature_table.count() else "benchmark_table"
+
+    def _fit(self, kind: str, fold, train: DataFrame, test: DataFrame, dataset: str, settings: ModelSettings,
+             suffix: str = "") -> RunOutput:
+        """Fit one feature set's models, reusing an earlier fit on the same rows, split and models."""
+        key = (kind, fold, dataset, settings.models, settings.trees, settings.max_depth)
+        if key not in self._fits:
+            self._fits[key] = fit_grid(train, test, {dataset: self.wf.feature_sets()[dataset]}, settings, fold=fold)
+        r = self._fits[key]
+        if not suffix:
+            return r
+        return RunOutput(
+            [p.withColumn("dataset", F.concat(F.col("dataset"), F.lit(suffix))) for p in r.predictions],
+            [(f, d + suffix, m, feat, imp) for f, d, m, feat, imp in r.importances],
+            [(f, d + suffix, m, n) for f, d, m, n in r.train_rows],
+        )
+
+    @staticmethod
+    def _add(out: RunOutput, r: RunOutput) -> None:
+        out.predictions += r.predictions
+        out.importances += r.importances
+        out.train_rows += r.train_rows
 
     # -- inputs ---------------------------------------------------------------------------------------
     def modelling_frame(self, df: DataFrame) -> DataFrame:
@@ -125,20 +155,22 @@ class Backtest:
         """Each feature set on its own complete rows and own cut. Returns (metrics, predictions, importances)."""
         settings = self._settings(models_)
         out = RunOutput()
-        for dataset, numeric in self.wf.feature_sets().items():
+        for dataset in self.wf.feature_sets():
             train, test = self.split(self.own_rows(dataset))
-            r = fit_grid(train, test, {dataset: numeric}, settings)
-            out.predictions += r.predictions
-            out.importances += r.importances
-            out.train_rows += r.train_rows
+            # The augmented set's own complete rows are exactly the feature-table rows.
+            kind = "feature_table" if dataset == AUGMENTED else "baseline_rows"
+            self._add(out, self._fit(kind, None, train, test, dataset, settings))
         return self._finish(out, "holdout", folds=False)
 
     def same_window(self, table: DataFrame | None = None, with_rules: bool = False,
                     models_: tuple[str, ...] | None = None, name: str = "same_window"):
         """Both feature sets on the same rows and cut; optionally the naive rules on the same test rows."""
+        kind = self._rows_kind(table)
         table = self.wf.feature_table if table is None else table
         train, test = self.split(self.modelling_frame(table))
-        r = fit_grid(train, test, self.wf.feature_sets(), self._settings(models_))
+        r = RunOutput()
+        for dataset in self.wf.feature_sets():
+            self._add(r, self._fit(kind, None, train, test, dataset, self._settings(models_)))
         if with_rules:
             n_train = train.count()
             r.predictions += rule_predictions(test)
@@ -148,15 +180,14 @@ class Backtest:
     def walk_forward(self, table: DataFrame | None = None, with_rules: bool = False, suffix: str = "_walk_forward",
                      models_: tuple[str, ...] | None = None, name: str = "walk_forward"):
         """Refit preprocessing and models on each expanding fold's train rows and score its test rows."""
+        kind = self._rows_kind(table)
         table = self.modelling_frame(self.wf.feature_table if table is None else table)
         folds = splits.walk_forward_folds(table)
         out = RunOutput()
         for f in folds:
             train, test = splits.fold_rows(table, f, "train"), splits.fold_rows(table, f, "test")
-            r = fit_grid(train, test, self.wf.feature_sets(), self._settings(models_), fold=f.fold, suffix=suffix)
-            out.predictions += r.predictions
-            out.importances += r.importances
-            out.train_rows += r.train_rows
+            for dataset in self.wf.feature_sets():
+                self._add(out, self._fit(kind, f.fold, train, test, dataset, self._settings(models_), suffix))
             if with_rules:
                 n_train = train.count()
                 out.predictions += rule_predictions(test, f.fold)
@@ -176,17 +207,17 @@ class Backtest:
                          carry=("occupancy_z", "mean", "std"))
             out.predictions += r.predictions
             out.train_rows += r.train_rows
-        preds = self.wf.materialize(union_all(out.predictions), "normalized_target_predictions")
-        preds = preds.withColumnRenamed("prediction", "prediction_z").withColumn(
+        both = union_all(out.predictions).withColumnRenamed("prediction", "prediction_z").withColumn(
             "prediction", preprocess.denormalize(F.col("prediction_z"))
         )
+        preds = self.wf.materialize(both, "normalized_target_predictions")
         keys = ["dataset", "model"]
         z = regression_metric_aggs("occupancy_z", "prediction_z", "_hotel_z")
         raw = regression_metric_aggs("occupancy_rate", "prediction", "_raw_backtransformed")
         agg = preds.groupBy(*keys).agg(F.count(F.lit(1)).alias("test_rows"), *z, *raw)
         tr = train_rows_frame(self.spark, out.train_rows, with_fold=False)
         result = agg.join(tr, keys, "left").select(
-            *keys, "train_rows", "test_rows", *[c.alias(c) for c in []],
+            *keys, "train_rows", "test_rows",
             "MAE_hotel_z", "RMSE_hotel_z", "R2_hotel_z",
             "MAE_raw_backtransformed", "RMSE_raw_backtransformed", "R2_raw_backtransformed",
         )

@@ -36,7 +36,8 @@ def test_forest_range_importances_and_repeatability(spark, planted):
     wf = Workflow(spark, planted, name="planted_forest")
     settings = ModelSettings(models=("RandomForest",), trees=20)
     results, preds, imps = Backtest(wf, settings).same_window()
-    again = Backtest(wf, settings).same_window()[1]
+    # A second run from scratch, in its own workspace, must give the same trees.
+    again = Backtest(Workflow(spark, planted, name="planted_forest_again"), settings).same_window()[1]
     a = {(r.dataset, r.hotel_id, r.date): r.prediction for r in preds.collect()}
     b = {(r.dataset, r.hotel_id, r.date): r.prediction for r in again.collect()}
     assert a == b
@@ -56,3 +57,28 @@ def test_walk_forward_refits_per_fold(spark, planted):
     assert {r.model for r in rows} == {"Ridge", "RuleBased"}
     for r in rows:
         assert r.test_rows > 0 and r.train_rows > 0
+
+
+def test_scoreboard_resumes_at_first_unwritten_stage(spark, planted, scratch, monkeypatch):
+    from panelcast.plans import forecast
+
+    calls = []
+    real = forecast._stage_results
+
+    def flaky(bt, stage):
+        calls.append(stage)
+        if stage == "walk_forward" and calls.count("walk_forward") == 1:
+            raise RuntimeError("stopped for the test")
+        return real(bt, stage)
+
+    monkeypatch.setattr(forecast, "_stage_results", flaky)
+    settings = ModelSettings(models=("Ridge",))
+    with pytest.raises(RuntimeError):
+        forecast.stage_scoreboard(spark, planted, scratch, settings)
+    board = {r.stage: r for r in forecast.stage_scoreboard(spark, planted, scratch, settings).collect()}
+    assert calls == ["holdout", "same_window", "walk_forward", "walk_forward", "same_window_benchmark",
+                     "walk_forward_benchmark"]
+    assert set(board) == set(forecast.STAGES)
+    assert board["holdout"].best_naive_rmse is None and board["same_window_benchmark"].best_naive_rmse is not None
+    for r in board.values():
+        assert r.uplift == r.best_baseline_rmse - r.best_trends_rmse
