@@ -60,7 +60,10 @@ def _betainc_p(r, n):
     df = n - 2
     t = abs(r) * math.sqrt(df / (1 - r * r))
     c = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(df * math.pi)
-    f = lambda x: c * (1 + x * x / df) ** (-(df + 1) / 2)
+
+    def f(x):
+        return c * (1 + x * x / df) ** (-(df + 1) / 2)
+
     steps = 20000
     h = t / steps
     s = f(0) + f(t) + sum((4 if i % 2 else 2) * f(i * h) for i in range(1, steps))
@@ -123,7 +126,10 @@ def test_holdout_cut_positions():
 def test_walk_forward_bounds():
     with pytest.raises(ValueError):
         splits.walk_forward_bounds(39)
-    sizes = lambda b: [e - s for _, s, e in b]
+
+    def sizes(bounds):
+        return [e - s for _, s, e in bounds]
+
     b40 = splits.walk_forward_bounds(40)
     assert b40[0][0] == 30 and sizes(b40) == [3, 3, 2, 2]
     b547 = splits.walk_forward_bounds(547)

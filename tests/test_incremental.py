@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-import random
 
 from pyspark.sql import functions as F
 
@@ -54,7 +53,6 @@ def test_daily_backfill_equals_ingestion_on_odd_rows(spark, scratch):
 
 
 def _split_files(spark, df, folder, column, parts):
-    random.seed(1)
     keyed = df.withColumn("_part", F.abs(F.hash(column)) % parts)
     for p in range(parts):
         keyed.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("overwrite").parquet(f"{folder}/p{p}")
