@@ -35,18 +35,43 @@ def fit_ridge(train: DataFrame, label: str = "occupancy_rate", alpha: float = 1.
     return lr.fit(train)
 
 
+def _memory_mb(text: str) -> float:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return float(text[:-1]) * units[text[-1]]
+    return float(text) / (1024 * 1024)
+
+
+def forest_task_memory_mb(spark, share: float = 0.3, cap: int = 256, floor: int = 16) -> int:
+    """Split-statistics budget per task: a share of one task's slice of executor memory, capped.
+
+    Every concurrently running task holds its own statistics array of up to this size, so the budget
+    follows the configured executor memory and cores (the driver's in local mode).
+    """
+    conf = spark.sparkContext.getConf()
+    if (conf.get("spark.master", "") or "").startswith("local"):
+        memory, cores = conf.get("spark.driver.memory", "1g"), spark.sparkContext.defaultParallelism
+    else:
+        memory, cores = conf.get("spark.executor.memory", "1g"), int(conf.get("spark.executor.cores", "1"))
+    budget = _memory_mb(memory) * share / max(1, cores)
+    return int(max(floor, min(cap, budget)))
+
+
 def stable_order(train: DataFrame, keys=("hotel_id", "date"), partitions: int = 8) -> DataFrame:
     """Deterministic partitioning and row order for seeded, order-sensitive learners."""
     return train.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def fit_forest(train: DataFrame, label: str = "occupancy_rate", trees: int = 400, min_leaf: int = 3, seed: int = 42,
-               max_depth: int = 8, max_bins: int = 16, partitions: int = 8):
+               max_depth: int = 8, max_bins: int = 16, partitions: int = 8, max_memory_mb: int | None = None):
     """Regression forest: every feature considered at each split, bootstrap rows, fixed seed."""
+    if max_memory_mb is None:
+        max_memory_mb = forest_task_memory_mb(train.sparkSession)
     rf = RandomForestRegressor(
         featuresCol="features", labelCol=label, predictionCol="prediction", numTrees=trees,
         minInstancesPerNode=min_leaf, featureSubsetStrategy="all", seed=seed, maxDepth=max_depth,
-        maxBins=max_bins, subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=256, cacheNodeIds=True,
+        maxBins=max_bins, subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=max_memory_mb, cacheNodeIds=True,
     )
     return rf.fit(stable_order(train, partitions=partitions))
 

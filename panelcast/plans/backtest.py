@@ -7,6 +7,7 @@ Each run fits its preprocessing on its own training rows only. Predictions of al
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,9 @@ class ModelSettings:
     min_leaf: int = 3
     seed: int = 42
     max_depth: int = 8
+    # Independent fits (folds x feature sets) submitted concurrently; each is its own Spark job, so the
+    # forests' many short stages overlap instead of leaving executors idle between them.
+    parallel_fits: int = 4
 
 
 @dataclass
@@ -184,10 +188,17 @@ class Backtest:
         table = self.modelling_frame(self.wf.feature_table if table is None else table)
         folds = splits.walk_forward_folds(table)
         out = RunOutput()
+        settings = self._settings(models_)
+        tasks = [
+            (f.fold, splits.fold_rows(table, f, "train"), splits.fold_rows(table, f, "test"), dataset)
+            for f in folds for dataset in self.wf.feature_sets()
+        ]
+        with ThreadPoolExecutor(max_workers=max(1, settings.parallel_fits)) as pool:
+            fits = list(pool.map(lambda t: self._fit(kind, t[0], t[1], t[2], t[3], settings, suffix), tasks))
+        for r in fits:
+            self._add(out, r)
         for f in folds:
             train, test = splits.fold_rows(table, f, "train"), splits.fold_rows(table, f, "test")
-            for dataset in self.wf.feature_sets():
-                self._add(out, self._fit(kind, f.fold, train, test, dataset, self._settings(models_), suffix))
             if with_rules:
                 n_train = train.count()
                 out.predictions += rule_predictions(test, f.fold)
