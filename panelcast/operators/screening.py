@@ -66,7 +66,7 @@ def pooled_moments(stats: DataFrame, lagged: DataFrame, keys: list[str], target:
     )
 
 
-def _r(m: DataFrame | None = None):
+def _r():
     return pearson_from_moments(
         "n", "sx", "sy", "sxx", "syy", "sxy", F.col("xmin") < F.col("xmax"), F.col("ymin") < F.col("ymax")
     )

@@ -7,9 +7,10 @@ earlier values for the days it covers, and exact repeats have no effect.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.operators.ingest import SIGNAL_COLUMNS, current_signals
+from panelcast.operators.ingest import SIGNAL_COLUMNS, latest_per_key, with_signal_feature
 from panelcast.streaming import segments
 from panelcast.streaming.occupancy import signal_stream
 
@@ -29,10 +30,6 @@ SIG_SCHEMA = T.StructType(
 
 def merge_export_batch(batch: DataFrame, table_path: str, batch_key: str) -> None:
     """Merge one batch of raw exports: its current usable value per (obs_date, feature), with fetch time."""
-    from pyspark.sql import functions as F
-
-    from panelcast.operators.ingest import latest_per_key, with_signal_feature
-
     usable = with_signal_feature(batch).where(F.col("score").isNotNull() & ~F.isnan("score"))
     best = latest_per_key(usable, SIG_KEYS, SIG_ORDER, ["score"]).withColumnRenamed("score", "value")
     segments.write_segment(best, table_path, batch_key)
@@ -57,5 +54,3 @@ def start_signal_stream(spark: SparkSession, source_path: str, table_path: str,
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
-
-__all__ = ["current_signals", "merge_export_batch", "current_signal_table", "start_signal_stream"]

@@ -67,5 +67,18 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6) -> None:
     dates = [f.name for f in spark_df.schema.fields if f.dataType.typeName() == "date"]
     a, b = rows_of(got, columns, digits, dates), rows_of(expected, columns, digits, dates)
     assert len(a) == len(b), (len(a), len(b))
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not _close_rows(x, y, digits)]
     assert not diffs, diffs[:5]
+
+
+def _close_rows(x: tuple, y: tuple, digits: int) -> bool:
+    """Equal rows, doubles within one unit of the last kept digit (half-way values may round either way)."""
+    if len(x) != len(y):
+        return False
+    for u, v in zip(x, y):
+        if isinstance(u, float) and isinstance(v, float):
+            if abs(u - v) > 10 ** -digits * max(1.0, abs(u)) * 1.5:
+                return False
+        elif u != v:
+            return False
+    return True

@@ -4,7 +4,6 @@ by their laws, and Ridge on the real tables against a closed-form solve."""
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans import expected_sql as S
