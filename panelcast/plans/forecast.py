@@ -26,33 +26,39 @@ def run_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_benchmark_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Modelling rows where the persistence rule can also predict."""
     bt = Workflow(spark, folder, name="benchmark_feature_table").benchmark_table
     return bt.select("hotel_id", "date", "occupancy_rate", "occupancy_lag_1", "occupancy_lag_7")
 
 
 def run_complete_case_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, dates and date range kept by each feature set."""
     wf = Workflow(spark, folder, name="complete_case_counts")
     return feats.complete_case_counts(wf.feature_panel, wf.selected_names)
 
 
 # -- splits -----------------------------------------------------------------------------------------------
 def run_time_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout role of every modelling row: the last fifth of its dates is the test period."""
     table = Workflow(spark, folder, name="time_split").feature_table
     return splits.time_split(table).select("hotel_id", "date", "role", "cut_date")
 
 
 def run_walk_forward_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Boundaries of the four expanding walk-forward folds."""
     table = Workflow(spark, folder, name="walk_forward_folds").feature_table
     return splits.folds_frame(spark, splits.walk_forward_folds(table))
 
 
 def run_assign_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each modelling row's role in every walk-forward fold it belongs to."""
     table = Workflow(spark, folder, name="assign_folds").feature_table
     folds = splits.walk_forward_folds(table)
     return splits.assign_folds(table, folds).select("hotel_id", "date", F.col("fold").cast("int"), "role")
 
 
 def run_fraction_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """The two expanding folds cut at 60% and 80% of the dates."""
     table = Workflow(spark, folder, name="fraction_folds").feature_table
     return splits.folds_frame(spark, splits.fraction_folds(table), "string")
 
@@ -63,11 +69,13 @@ def _holdout(wf: Workflow) -> DataFrame:
 
 
 def run_entity_train_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hotel mean and sample deviation of occupancy over the training rows."""
     labelled = _holdout(Workflow(spark, folder, name="entity_train_stats"))
     return preprocess.entity_train_stats(labelled.where(F.col("role") == "train"))
 
 
 def run_normalize_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy z-scored with each hotel's training statistics, train and test rows."""
     labelled = _holdout(Workflow(spark, folder, name="normalize_target"))
     stats = preprocess.entity_train_stats(labelled.where(F.col("role") == "train"))
     z = preprocess.normalize_target(labelled, stats)
@@ -75,6 +83,7 @@ def run_normalize_target(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_preprocess_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Training median, mean and scale of each numeric model input."""
     wf = Workflow(spark, folder, name="preprocess_stats")
     train = _holdout(wf).where(F.col("role") == "train")
     stats = preprocess.numeric_stats(train, wf.feature_sets()[AUGMENTED])
@@ -82,6 +91,7 @@ def run_preprocess_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_category_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Training hotels in one-hot slot order with their row counts."""
     train = _holdout(Workflow(spark, folder, name="category_levels")).where(F.col("role") == "train")
     return preprocess.category_levels(train)
 
@@ -99,16 +109,19 @@ def _rules(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, Data
 
 
 def run_naive_persistence(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout test rows predicted by the previous observed occupancy."""
     _, preds = _rules(spark, folder, "naive_persistence")
     return preds.where(F.col("dataset") == PERSISTENCE)
 
 
 def run_seasonal_naive(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout test rows predicted by the occupancy seven observed rows earlier."""
     _, preds = _rules(spark, folder, "seasonal_naive")
     return preds.where(F.col("dataset") == SEASONAL)
 
 
 def run_rule_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """MAE, RMSE and R2 of both naive rules on the holdout period."""
     train, preds = _rules(spark, folder, "rule_metrics")
     n_train = train.count()
     tr = spark.createDataFrame([(PERSISTENCE, RULE, n_train), (SEASONAL, RULE, n_train)],
@@ -117,6 +130,7 @@ def run_rule_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_rule_entity_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive-rule metrics per hotel on the holdout period."""
     _, preds = _rules(spark, folder, "rule_entity_metrics")
     return M.entity_metrics(preds, ["dataset", "model"]).select(
         "dataset", "model", "hotel_id", "test_rows", "MAE", "RMSE", "R2"
@@ -167,19 +181,23 @@ def _rule_fold_metrics(wf: Workflow) -> DataFrame:
 
 
 def run_rule_fold_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive-rule metrics in each walk-forward fold."""
     return _rule_fold_metrics(Workflow(spark, folder, name="rule_fold_metrics"))
 
 
 def run_rule_fold_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and sample deviation of the naive-rule metrics across folds."""
     return M.fold_summary(_rule_fold_metrics(Workflow(spark, folder, name="rule_fold_summary")))
 
 
 def run_pivot_fold_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold-by-run RMSE matrix of the naive rules."""
     results = _rule_fold_metrics(Workflow(spark, folder, name="pivot_fold_metric"))
     return M.pivot_fold_metric(results, RULE_LABELS)
 
 
 def run_forecast_error_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive-rule error and bias per calendar month of the test period."""
     _, preds = _rules(spark, folder, "forecast_error_by_month")
     return M.monthly_error(preds)
 
@@ -201,14 +219,17 @@ def _single_model(spark: SparkSession, folder: str, model: str, name: str):
 
 
 def run_ridge_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Ridge forecast of the holdout test rows from the signal-augmented features."""
     return _single_model(spark, folder, RIDGE, "ridge_forecast").predictions[0]
 
 
 def run_forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-forest forecast of the holdout test rows from the signal-augmented features."""
     return _single_model(spark, folder, FOREST, "forest_forecast").predictions[0]
 
 
 def run_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Impurity importance of each input of the holdout random forest."""
     out = _single_model(spark, folder, FOREST, "feature_importances")
     rows = [(ds, feat, imp) for _, ds, _, feat, imp in out.importances]
     return spark.createDataFrame(rows, "dataset string, feature string, importance double")
@@ -223,16 +244,19 @@ def run_holdout_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_normalized_target_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout grid trained on per-hotel z-scores, scored on both scales."""
     results, _ = Backtest(Workflow(spark, folder, name="normalized_target_comparison")).normalized_target()
     return results
 
 
 def run_same_window_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Ridge and forest on both feature sets, all on the same rows and cut."""
     results, _, _ = Backtest(Workflow(spark, folder, name="same_window_comparison")).same_window()
     return results
 
 
 def run_walk_forward_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Ridge and forest grid refitted in each walk-forward fold; writes the fold summary."""
     wf = Workflow(spark, folder, name="walk_forward_comparison")
     results, _, _ = Backtest(wf).walk_forward()
     wf.materialize(M.fold_summary(results), "walk_forward_summary")
@@ -240,12 +264,14 @@ def run_walk_forward_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_same_window_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned models and naive rules ranked by RMSE on the same holdout rows."""
     wf = Workflow(spark, folder, name="same_window_benchmark")
     results, _, _ = Backtest(wf).same_window(wf.benchmark_table, with_rules=True, name="same_window_benchmark")
     return wf.materialize(M.rank_by(results, "RMSE"), "same_window_benchmark_ranked")
 
 
 def run_walk_forward_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward summary of learned models and naive rules, ranked by mean RMSE."""
     wf = Workflow(spark, folder, name="walk_forward_benchmark")
     results, _, _ = Backtest(wf).walk_forward(wf.benchmark_table, with_rules=True, suffix="",
                                               name="walk_forward_benchmark")
@@ -255,6 +281,7 @@ def run_walk_forward_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_signal_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Best baseline RMSE minus best signal-augmented RMSE in the same-window comparison."""
     results, _, _ = Backtest(Workflow(spark, folder, name="signal_uplift")).same_window()
     return uplift(results)
 
@@ -268,6 +295,7 @@ def run_best_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_walk_forward_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest importances refitted in each walk-forward fold."""
     _, _, imps = Backtest(Workflow(spark, folder, name="walk_forward_importances")).walk_forward()
     return imps.where(F.col("model") == FOREST).select(F.col("fold").cast("int"), "dataset", "feature", "importance")
 
@@ -347,6 +375,7 @@ def stage_scoreboard(spark: SparkSession, folder: str, out: str, settings: Model
 
 
 def run_stage_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every modelling stage in order with the best baseline, augmented and naive RMSE."""
     from panelcast.session import new_workspace
 
     return stage_scoreboard(spark, folder, new_workspace(spark, "stage_scoreboard"))

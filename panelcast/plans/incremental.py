@@ -32,6 +32,7 @@ def run_stream_occupancy_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_market_daily_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Market daily mean occupancy kept current from the report stream."""
     ws = new_workspace(spark, "stream_market_daily_occupancy")
     hotels = read_hotels(spark, table_path(folder, "hotels"))
     q = occupancy.start_market_stream(spark, folder, hotels, f"{ws}/observations", f"{ws}/quarantine",
@@ -41,6 +42,7 @@ def run_stream_market_daily_occupancy(spark: SparkSession, folder: str) -> DataF
 
 
 def run_stream_signal_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Current value per day and signal kept from the export stream."""
     ws = new_workspace(spark, "stream_signal_latest")
     read_search_interest(spark, table_path(folder, "search_interest"))
     q = signals.start_signal_stream(spark, folder, f"{ws}/signals", f"{ws}/checkpoint", file_glob="search_interest.parquet")

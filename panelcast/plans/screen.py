@@ -10,15 +10,18 @@ from panelcast.plans.workflow import Workflow
 
 
 def run_same_day_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Same-day Pearson and Spearman correlation of each signal with occupancy, with p-values."""
     wf = Workflow(spark, folder, name="same_day_screen")
     return screening.same_day_screen(wf.observations, wf.signals, axis=wf.axis)
 
 
 def run_lag_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of occupancy with each signal 7, 14, 21 and 28 axis positions earlier."""
     return Workflow(spark, folder, name="lag_correlations").sweep
 
 
 def run_best_lag_per_signal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per signal, the lag with the largest signed correlation."""
     return screening.best_lag_per_signal(Workflow(spark, folder, name="best_lag_per_signal").sweep)
 
 
@@ -28,34 +31,41 @@ def run_rank_lags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_select_top_lags(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight highest-ranked signal lags with their feature column names."""
     return Workflow(spark, folder, name="select_top_lags").top_lags
 
 
 def run_top_lag_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten signal lags with the highest signed correlation."""
     return screening.top_lag_correlations(Workflow(spark, folder, name="top_lag_correlations").sweep)
 
 
 def run_entity_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy z-scored over each hotel's full history."""
     return screening.entity_zscore(Workflow(spark, folder, name="entity_zscore").observations)
 
 
 def run_same_day_robustness(spark: SparkSession, folder: str) -> DataFrame:
+    """Same-day correlation against raw and per-hotel z-scored occupancy."""
     wf = Workflow(spark, folder, name="same_day_robustness")
     out = screening.robustness(wf.observations, wf.signals, lags=(0,), axis=wf.axis)
     return out.drop("lag_days")
 
 
 def run_lag_robustness(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw versus z-scored correlation for every signal at lags 7, 14, 21 and 28."""
     wf = Workflow(spark, folder, name="lag_robustness")
     return screening.robustness(wf.observations, wf.signals, lags=screening.SIGNAL_LAGS, axis=wf.axis)
 
 
 def run_best_lag_overlay(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean occupancy beside the top-ranked lagged signal, both standardized."""
     wf = Workflow(spark, folder, name="best_lag_overlay")
     return screening.best_lag_overlay(wf.observations, wf.signals, wf.ranked, axis=wf.axis)
 
 
 def run_per_hotel_lag_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of each signal and lag (0 to 28) with each hotel's own occupancy."""
     wf = Workflow(spark, folder, name="per_hotel_lag_screen")
     return screening.per_hotel_lag_screen(wf.observations, wf.signals, axis=wf.axis)
 
