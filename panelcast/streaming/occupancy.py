@@ -35,7 +35,7 @@ OBS_SCHEMA = T.StructType(
 def merge_report_batch(batch: DataFrame, table_path: str, quarantine_path: str, batch_key: str) -> None:
     """Merge one batch of raw reports: its current usable rows into the observations table and its
     unusable reports into the quarantine table, both under segment ``batch_key``."""
-    segments.write_segment(current_observations(batch), table_path, batch_key)
+    segments.write_segment(current_observations(batch), table_path, batch_key, cluster_by="stay_date")
     segments.write_segment(rejected_reports(batch), quarantine_path, batch_key)
 
 
@@ -53,16 +53,19 @@ def merge_daily_batches(reports: DataFrame, table_path: str, quarantine_path: st
     usable = keyed.where(usable_rate())
     per_batch = latest_per_key(usable, ["_batch", "hotel_id", "stay_date"], ["received_at", "report_id"],
                                ["occupancy_rate"])
-    segments.write_segment(per_batch, table_path, segment_col="_batch")
+    segments.write_segment(per_batch, table_path, segment_col="_batch", cluster_by="stay_date")
     bad = keyed.where(~usable_rate()).select(
         "report_id", "hotel_id", "stay_date", "received_at", "source", reject_reason().alias("reason"), "_batch"
     ).dropDuplicates(["report_id"])
     segments.write_segment(bad, quarantine_path, segment_col="_batch")
 
 
-def current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current observations of a merged table: hotel_id, stay_date, occupancy_rate, report_id, received_at."""
-    cur = segments.read_current(spark, table_path, OBS_KEYS, OBS_ORDER, OBS_CARRY, OBS_SCHEMA)
+def current_table(spark: SparkSession, table_path: str, where: F.Column | None = None) -> DataFrame:
+    """The current observations of a merged table: hotel_id, stay_date, occupancy_rate, report_id, received_at.
+
+    ``where`` restricts the keys read (it must only test key columns) and is applied before the reduction.
+    """
+    cur = segments.read_current(spark, table_path, OBS_KEYS, OBS_ORDER, OBS_CARRY, OBS_SCHEMA, where)
     return cur.select(*OBSERVATION_COLUMNS)
 
 
@@ -136,8 +139,10 @@ def start_market_stream(spark: SparkSession, source_path: str, hotels: DataFrame
     def merge(batch: DataFrame, batch_id: int) -> None:
         key = f"b{batch_id:012d}"
         merge_report_batch(batch, table_path, quarantine_path, key)
-        touched = batch.select("stay_date").distinct()
-        current = current_table(spark, table_path).join(touched, "stay_date", "left_semi")
+        # Stay dates touched by the batch: at most one per calendar day, so they travel as a literal list
+        # and the filter reaches the Parquet scan, where date-clustered row groups are skipped.
+        touched = [r[0] for r in batch.select("stay_date").distinct().collect()]
+        current = current_table(spark, table_path, F.col("stay_date").isin(touched))
         refreshed = market_daily(current, hotels).withColumn("version", F.lit(batch_id).cast("long"))
         segments.write_segment(refreshed, market_path, key)
 

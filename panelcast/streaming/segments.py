@@ -18,15 +18,19 @@ from panelcast.operators.ingest import latest_per_key
 SEGMENT = "segment"
 
 
-def write_segment(df: DataFrame, path: str, segment: str | None = None, segment_col: str | None = None) -> None:
+def write_segment(df: DataFrame, path: str, segment: str | None = None, segment_col: str | None = None,
+                  cluster_by: str | None = None) -> None:
     """Replace segment(s) of the table at ``path`` with ``df``: either the one segment named ``segment``, or
-    every segment named by the values of column ``segment_col``."""
+    every segment named by the values of column ``segment_col``. ``cluster_by`` sorts rows within each
+    file so Parquet row-group statistics let readers skip on that column."""
     if segment_col is not None:
         # One writer per segment: a many-segment backfill then leaves one file per segment.
         tagged = df.withColumnRenamed(segment_col, SEGMENT).withColumn(SEGMENT, F.col(SEGMENT).cast("string"))
         tagged = tagged.repartition(SEGMENT)
     else:
         tagged = df.withColumn(SEGMENT, F.lit(segment))
+    if cluster_by:
+        tagged = tagged.sortWithinPartitions(cluster_by)
     (
         tagged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -36,15 +40,19 @@ def write_segment(df: DataFrame, path: str, segment: str | None = None, segment_
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str], order: list[str], carry: list[str],
-                 schema=None) -> DataFrame:
-    """The current row per key across all segments, or an empty frame when nothing was merged yet."""
+                 schema=None, where: F.Column | None = None) -> DataFrame:
+    """The current row per key across all segments, or an empty frame when nothing was merged yet.
+    ``where`` (on key columns only) is applied to the scan, before the reduction."""
     try:
         table = spark.read.parquet(path)
     except Exception:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    return latest_per_key(table.drop(SEGMENT), keys, order, carry)
+    table = table.drop(SEGMENT)
+    if where is not None:
+        table = table.where(where)
+    return latest_per_key(table, keys, order, carry)
 
 
 def compact(spark: SparkSession, path: str, out_path: str, keys: list[str], order: list[str], carry: list[str]) -> None:
