@@ -43,15 +43,17 @@ def axis_signals(axis: DataFrame, signals: DataFrame) -> DataFrame:
     )
 
 
-def pooled_moments(stats: DataFrame, lagged: DataFrame, keys: list[str], target: str = "occupancy_rate") -> DataFrame:
+def pooled_moments(stats: DataFrame, lagged: DataFrame, keys: list[str], target: str = "occupancy_rate",
+                   broadcast_stats: bool = True) -> DataFrame:
     """Moments of (target, lagged signal) pairs pooled over properties, per ``keys``.
 
-    ``stats`` is date_target_stats (one row per date, bounded by the calendar, so it is broadcast);
-    ``lagged`` is long form (date, keys..., lagged_value).
+    ``stats`` is date_target_stats (one row per date, bounded by the calendar, so it is broadcast; with
+    extra grouping columns such as a fold it may be larger, and the planner decides); ``lagged`` is long
+    form (date, keys..., lagged_value).
     """
     n_d = F.col(f"{target}__n")
     x = F.col("lagged_value")
-    joined = lagged.join(F.broadcast(stats), "date").where(n_d > 0)
+    joined = lagged.join(F.broadcast(stats) if broadcast_stats else stats, "date").where(n_d > 0)
     return joined.groupBy(*keys).agg(
         F.sum(n_d).alias("n"),
         F.sum(n_d * x).alias("sx"),
@@ -66,7 +68,7 @@ def pooled_moments(stats: DataFrame, lagged: DataFrame, keys: list[str], target:
     )
 
 
-def _r():
+def pooled_r():
     return pearson_from_moments(
         "n", "sx", "sy", "sxx", "syy", "sxy", F.col("xmin") < F.col("xmax"), F.col("ymin") < F.col("ymax")
     )
@@ -81,7 +83,7 @@ def lag_sweep(observations: DataFrame, signals: DataFrame, lags=SIGNAL_LAGS, min
     lagged = signal_lags(axis, signals, lags)
     m = pooled_moments(stats, lagged, ["feature", "lag_days"])
     m = m.where((F.col("n") >= min_n) & (F.col("xmin") < F.col("xmax")))
-    r = _r()
+    r = pooled_r()
     return m.select(
         F.col("lag_days").cast("int").alias("lag_days"),
         "feature",
@@ -126,7 +128,7 @@ def spearman_same_day(observations: DataFrame, signals: DataFrame, axis: DataFra
         F.min(b).alias("ymin"),
         F.max(b).alias("ymax"),
     )
-    return m.select("feature", _r().alias("spearman_rho"))
+    return m.select("feature", pooled_r().alias("spearman_rho"))
 
 
 def same_day_screen(observations: DataFrame, signals: DataFrame, min_n: int = MIN_PAIRS,
@@ -140,7 +142,7 @@ def same_day_screen(observations: DataFrame, signals: DataFrame, min_n: int = MI
     stats = date_target_stats(observations)
     m = pooled_moments(stats, axis_signals(axis, signals), ["feature"])
     m = m.where((F.col("n") >= min_n) & (F.col("xmin") < F.col("xmax")))
-    r = _r()
+    r = pooled_r()
     pearson = m.select("feature", F.col("n").cast("long").alias("n"), r.alias("pearson_r"))
     rho = spearman_same_day(observations, signals, axis)
     out = pearson.join(rho, "feature", "left")
@@ -293,7 +295,7 @@ def per_hotel_lag_screen(observations: DataFrame, signals: DataFrame, lags=(0,)
     )
     m = m.where((F.col("n") >= min_n) & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")))
     return m.select("hotel_id", "feature", F.col("lag_days").cast("int").alias("lag_days"),
-                    F.col("n").cast("long").alias("n"), _r().alias("pearson_r"))
+                    F.col("n").cast("long").alias("n"), pooled_r().alias("pearson_r"))
 
 
 def _feature_prefixes(features: DataFrame) -> DataFrame:
@@ -342,7 +344,7 @@ def market_signal_screen(observations: DataFrame, hotels: DataFrame, markets: Da
     )
     m = m.where((F.col("n") >= min_n) & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")))
     return m.select("market_code", "feature", F.col("lag_days").cast("int").alias("lag_days"),
-                    F.col("n").cast("long").alias("n"), _r().alias("pearson_r"))
+                    F.col("n").cast("long").alias("n"), pooled_r().alias("pearson_r"))
 
 
 def best_market_leads(market_screen: DataFrame) -> DataFrame:

@@ -562,3 +562,14 @@ SELECT market_code, feature, lag_days, n, pearson_r FROM (
   SELECT *, row_number() OVER (PARTITION BY market_code, feature ORDER BY pearson_r DESC, lag_days) AS rn
   FROM screened WHERE pearson_r IS NOT NULL) WHERE rn = 1""",
 )
+
+FOLD_LAG_RANKS = FEATURE_ROWS + _walk_forward("ft") + """,
+fsweep AS (
+  SELECT f.fold, l.feature, l.lag_days, count(*) AS n,
+    CASE WHEN min(o.occupancy_rate) < max(o.occupancy_rate) THEN corr(o.occupancy_rate, l.lagged_value) END AS pearson
+  FROM folds f JOIN obs o ON o.stay_date <= f.train_end_date JOIN slags l ON l.date = o.stay_date
+  GROUP BY f.fold, l.feature, l.lag_days
+  HAVING count(*) >= 11 AND min(l.lagged_value) < max(l.lagged_value))
+SELECT fold, feature, lag_days, pearson, abs(pearson) AS abs_pearson, n,
+  CAST(row_number() OVER (PARTITION BY fold ORDER BY abs(pearson) DESC, feature, lag_days) AS INTEGER) AS rank
+FROM fsweep WHERE pearson IS NOT NULL"""
