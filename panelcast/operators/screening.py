@@ -175,16 +175,15 @@ def rank_lags(sweep: DataFrame) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def lag_feature_name() -> F.Column:
+    """Column name of a (signal, lag) pair among the forecasting features: '<feature>_lag_<lag_days>'."""
+    return F.concat(F.col("feature"), F.lit("_lag_"), F.col("lag_days").cast("string")).alias("feature_name")
+
+
 def select_top_lags(ranked: DataFrame, k: int = 8) -> DataFrame:
     """The first ``k`` ranked pairs with the column name the forecasting features use."""
     top = ranked.where(F.col("rank") <= k)
-    return top.select(
-        "rank",
-        "feature",
-        "lag_days",
-        F.concat(F.col("feature"), F.lit("_lag_"), F.col("lag_days").cast("string")).alias("feature_name"),
-        "abs_pearson",
-    )
+    return top.select("rank", "feature", "lag_days", lag_feature_name(), "abs_pearson")
 
 
 def top_lag_correlations(sweep: DataFrame, k: int = 10) -> DataFrame:
@@ -352,3 +351,34 @@ def best_market_leads(market_screen: DataFrame) -> DataFrame:
     w = Window.partitionBy("market_code", "feature").orderBy(F.desc("pearson_r"), F.asc("lag_days"))
     best = market_screen.where(F.col("pearson_r").isNotNull()).withColumn("_rn", F.row_number().over(w))
     return best.where(F.col("_rn") == 1).drop("_rn")
+
+
+def fold_lag_ranks(observations: DataFrame, axis: DataFrame, signals: DataFrame, folds) -> DataFrame:
+    """Signal-lag ranking per walk-forward fold from observations dated up to the fold's last training date.
+
+    Each observation is tagged with every fold whose training block reaches its date (at most one copy per
+    fold), then reduced to one row per (fold, date) before meeting the lagged signals, so the fan-out is
+    folds x dates x signals x lags. Lags still count positions on the whole panel's date axis, which only
+    reaches back in time: no target dated after a fold's training block enters its ranking.
+    """
+    tags = [F.when(F.col("stay_date") <= F.lit(f.train_end), F.lit(f.fold)) for f in folds]
+    tagged = observations.select("*", F.explode(F.array(*tags)).alias("fold")).where(F.col("fold").isNotNull())
+    stats = tagged.groupBy("fold", F.col("stay_date").alias("date")).agg(
+        F.count("occupancy_rate").alias("occupancy_rate__n"), F.sum("occupancy_rate").alias("occupancy_rate__s"),
+        F.sum(F.col("occupancy_rate") * F.col("occupancy_rate")).alias("occupancy_rate__ss"),
+        F.min("occupancy_rate").alias("occupancy_rate__min"), F.max("occupancy_rate").alias("occupancy_rate__max"),
+    )
+    lagged = signal_lags(axis, signals)
+    m = pooled_moments(stats, lagged, ["fold", "feature", "lag_days"], broadcast_stats=False)
+    m = m.where((F.col("n") >= MIN_PAIRS) & (F.col("xmin") < F.col("xmax")))
+    rows = m.select("fold", "feature", F.col("lag_days").cast("int"), F.col("n").cast("long"), pooled_r().alias("pearson"))
+    rows = rows.where(F.col("pearson").isNotNull()).withColumn("abs_pearson", F.abs("pearson"))
+    w = Window.partitionBy("fold").orderBy(F.desc("abs_pearson"), F.asc("feature"), F.asc("lag_days"))
+    return rows.select(F.col("fold").cast("int"), "feature", "lag_days", "pearson", "abs_pearson", "n",
+                       F.row_number().over(w).cast("int").alias("rank"))
+
+
+def select_fold_top_lags(fold_ranks: DataFrame, k: int = 8) -> DataFrame:
+    """Per fold, the first ``k`` ranked pairs with their forecasting column names (folds x k rows at most)."""
+    top = fold_ranks.where(F.col("rank") <= k)
+    return top.select("fold", "rank", "feature", "lag_days", lag_feature_name(), "abs_pearson")

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.stats import regression_metric_aggs
 from panelcast.operators import metrics as M
-from panelcast.operators import models, preprocess, splits
-from panelcast.operators.features import AUGMENTED, BASELINE, BASELINE_NUMERIC, complete_for, flatten_signals
+from panelcast.operators import models, preprocess, screening, splits
+from panelcast.operators.features import (
+    AUGMENTED, BASELINE, BASELINE_NUMERIC, TARGET_LAG_FEATURES, complete_for, feature_panel, flatten_signals,
+)
 from panelcast.plans.workflow import Workflow
 
 RIDGE = "Ridge"
@@ -24,6 +26,7 @@ FOREST = "RandomForest"
 RULE = "RuleBased"
 PERSISTENCE = "NaivePersistence"
 SEASONAL = "SeasonalNaive7"
+FOLD_SELECTED = "fold_selected_trends"
 KEYS = ["hotel_id", "date", "occupancy_rate"]
 
 
@@ -236,6 +239,45 @@ class Backtest:
         self.wf.materialize(by_hotel, "normalized_target_by_hotel")
         return self.wf.materialize(result, "normalized_target_results"), preds
 
+    def fold_selection(self, k: int = 8, models_: tuple[str, ...] = (RIDGE,), name: str = "fold_selection"):
+        """Walk-forward folds scored with three feature sets on the same rows: the baseline, the baseline
+        plus the top ``k`` signal lags ranked on all dates, and the baseline plus the top ``k`` lags ranked
+        on the fold's own training dates only. The last one never lets test-period targets choose features,
+        so the gap between the two signal sets measures how much of the uplift came from that look-ahead.
+
+        Returns (results, fold ranking, {fold: [(feature, lag_days, feature_name), ...]}).
+        """
+        wf = self.wf
+        folds = splits.walk_forward_folds(wf.feature_table)
+        ranks = wf.materialize(screening.fold_lag_ranks(wf.observations, wf.axis, wf.signals, folds), "fold_lag_ranks")
+        # At most folds x k rows reach the driver: the chosen column names, not data.
+        chosen = screening.select_fold_top_lags(ranks, k).orderBy("fold", "rank").collect()
+        by_fold = {f.fold: [(r.feature, int(r.lag_days), r.feature_name) for r in chosen if r.fold == f.fold]
+                   for f in folds}
+        union = list(wf.selected)
+        for picks in by_fold.values():
+            union += [p for p in picks if p[2] not in {u[2] for u in union}]
+        # One panel carries every lag any feature set needs, so all sets of a fold score the same rows.
+        panel = wf.materialize(feature_panel(wf.observations, wf.axis, wf.signals, union), f"{name}_panel")
+        settings = self._settings(models_)
+        tasks = []
+        for f in folds:
+            fold_names = list(dict.fromkeys(p[2] for p in by_fold[f.fold]))
+            needed = list(dict.fromkeys(wf.selected_names + fold_names))
+            rows = flatten_signals(panel.where(complete_for(TARGET_LAG_FEATURES, needed)), needed)
+            sets = {
+                BASELINE: list(BASELINE_NUMERIC),
+                AUGMENTED: list(BASELINE_NUMERIC) + list(wf.selected_names),
+                FOLD_SELECTED: list(BASELINE_NUMERIC) + fold_names,
+            }
+            tasks.append((f.fold, splits.fold_rows(rows, f, "train"), splits.fold_rows(rows, f, "test"), sets))
+        out = RunOutput()
+        with ThreadPoolExecutor(max_workers=max(1, settings.parallel_fits)) as pool:
+            for r in pool.map(lambda t: fit_grid(t[1], t[2], t[3], settings, fold=t[0]), tasks):
+                self._add(out, r)
+        results, _, _ = self._finish(out, name, folds=True)
+        return results, ranks, by_fold
+
     # -- helpers --------------------------------------------------------------------------------------
     def _settings(self, models_):
         if models_ is None:
@@ -261,3 +303,22 @@ def uplift(results: DataFrame, metric: str = "RMSE") -> DataFrame:
     aug = F.min(F.when(F.col("dataset").startswith(AUGMENTED), F.col(metric)))
     agg = results.agg(base.alias("best_baseline_rmse"), aug.alias("best_trends_rmse"))
     return agg.withColumn("uplift", F.col("best_baseline_rmse") - F.col("best_trends_rmse"))
+
+
+def fold_selection_uplift(results: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per fold: best RMSE of each feature set over models, and the uplift of each signal set over the
+    baseline (positive means the signals helped). ``shared`` holds (fold, shared_lags)."""
+    best = results.groupBy("fold").agg(
+        F.min("test_start_date").alias("test_start_date"), F.max("test_end_date").alias("test_end_date"),
+        F.max("test_rows").alias("test_rows"),
+        F.min(F.when(F.col("dataset") == BASELINE, F.col("RMSE"))).alias("baseline_rmse"),
+        F.min(F.when(F.col("dataset") == AUGMENTED, F.col("RMSE"))).alias("all_dates_trends_rmse"),
+        F.min(F.when(F.col("dataset") == FOLD_SELECTED, F.col("RMSE"))).alias("fold_trends_rmse"),
+    )
+    return best.join(shared, "fold", "left").select(
+        "fold", "test_start_date", "test_end_date", "test_rows", "baseline_rmse", "all_dates_trends_rmse",
+        "fold_trends_rmse",
+        (F.col("baseline_rmse") - F.col("all_dates_trends_rmse")).alias("all_dates_uplift"),
+        (F.col("baseline_rmse") - F.col("fold_trends_rmse")).alias("fold_uplift"),
+        F.coalesce(F.col("shared_lags"), F.lit(0)).cast("int").alias("shared_lags"),
+    )

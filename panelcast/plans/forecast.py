@@ -12,7 +12,7 @@ from panelcast.operators import metrics as M
 from panelcast.operators import models, preprocess, splits
 from panelcast.plans.backtest import (
     AUGMENTED, BASELINE, FOREST, PERSISTENCE, RIDGE, RULE, SEASONAL, Backtest, ModelSettings, fit_grid,
-    rule_predictions, union_all, uplift,
+    fold_selection_uplift, rule_predictions, union_all, uplift,
 )
 from panelcast.plans.workflow import Workflow
 
@@ -286,6 +286,24 @@ def run_signal_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return uplift(results)
 
 
+def run_fold_signal_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward uplift of the signals when each fold picks its top eight signal lags from its own
+    training dates, next to the uplift of the lags picked on all dates, with Ridge on the same rows.
+
+    One row per fold: test period and rows, baseline RMSE, RMSE with the all-dates and the fold's own
+    selection, both uplifts, and how many of the fold's eight lags the all-dates selection shares. Writes
+    the per-run results, predictions and the fold ranking below the run's workspace.
+    """
+    wf = Workflow(spark, folder, name="fold_signal_uplift")
+    results, _, by_fold = Backtest(wf).fold_selection()
+    overall = set(wf.selected_names)
+    shared = spark.createDataFrame(
+        [(int(fold), sum(1 for p in picks if p[2] in overall)) for fold, picks in by_fold.items()],
+        "fold int, shared_lags int",
+    )
+    return wf.materialize(fold_selection_uplift(results, shared), "fold_signal_uplift")
+
+
 def run_best_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Test series of the lowest-RMSE signal-augmented run of the same-window comparison."""
     results, preds, _ = Backtest(Workflow(spark, folder, name="best_model_predictions")).same_window()

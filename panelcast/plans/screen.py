@@ -116,23 +116,4 @@ def run_signal_lag_stability(spark: SparkSession, folder: str) -> DataFrame:
     from panelcast.operators.splits import walk_forward_folds
 
     wf = Workflow(spark, folder, name="signal_lag_stability")
-    folds = walk_forward_folds(wf.feature_table)
-    tagged = wf.observations.select(
-        "*", F.explode(F.array(*[F.when(F.col("stay_date") <= F.lit(f.train_end), F.lit(f.fold)) for f in folds])).alias("fold")
-    ).where(F.col("fold").isNotNull())
-    stats = tagged.groupBy("fold", F.col("stay_date").alias("date")).agg(
-        F.count("occupancy_rate").alias("occupancy_rate__n"), F.sum("occupancy_rate").alias("occupancy_rate__s"),
-        F.sum(F.col("occupancy_rate") * F.col("occupancy_rate")).alias("occupancy_rate__ss"),
-        F.min("occupancy_rate").alias("occupancy_rate__min"), F.max("occupancy_rate").alias("occupancy_rate__max"),
-    )
-    lagged = screening.signal_lags(wf.axis, wf.signals)
-    m = screening.pooled_moments(stats, lagged, ["fold", "feature", "lag_days"], broadcast_stats=False)
-    m = m.where((F.col("n") >= screening.MIN_PAIRS) & (F.col("xmin") < F.col("xmax")))
-    r = screening.pooled_r()
-    rows = m.select("fold", "feature", F.col("lag_days").cast("int"), F.col("n").cast("long"), r.alias("pearson"))
-    rows = rows.where(F.col("pearson").isNotNull()).withColumn("abs_pearson", F.abs("pearson"))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("fold").orderBy(F.desc("abs_pearson"), F.asc("feature"), F.asc("lag_days"))
-    return rows.select(F.col("fold").cast("int"), "feature", "lag_days", "pearson", "abs_pearson", "n",
-                       F.row_number().over(w).cast("int").alias("rank"))
+    return screening.fold_lag_ranks(wf.observations, wf.axis, wf.signals, walk_forward_folds(wf.feature_table))
