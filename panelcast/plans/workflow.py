@@ -36,9 +36,15 @@ class Workflow:
         return f"{self.workspace}/{name}"
 
     def materialize(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name`` of this run and return the table read back."""
+        """Write ``df`` as table ``name`` of this run and return the table read back.
+
+        The schema is known from ``df``, so the read skips footer inference (a Spark job per table);
+        partitioned tables are read back with partition discovery.
+        """
         write_table(df, self.path(name), partition_by=partition_by)
-        return self.spark.read.parquet(self.path(name))
+        if partition_by:
+            return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     # -- sources -------------------------------------------------------------------------------------
     @cached_property
