@@ -7,6 +7,7 @@ Each run fits its preprocessing on its own training rows only. Predictions of al
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -278,6 +279,35 @@ class Backtest:
         results, _, _ = self._finish(out, name, folds=True)
         return results, ranks, by_fold
 
+    def depth_sweep(self, depths: tuple[int, ...] = (4, 6, 8), dataset: str = AUGMENTED,
+                    name: str = "forest_depth_sweep") -> DataFrame:
+        """Forests of the backtest's settings at each maximum depth, on the same-window split of the feature
+        table: test MAE, RMSE and R2, total tree nodes and wall-clock fit seconds per depth.
+
+        Preprocessing is fitted once on the training rows and both transformed splits are written, so every
+        depth trains on identical vectors. Fits run one after another so their times are comparable.
+        """
+        s = self.settings
+        train, test = self.split(self.modelling_frame(self.wf.feature_table))
+        prep = preprocess.Preprocessor(self.wf.feature_sets()[dataset]).fit(train)
+        tr = self.wf.materialize(prep.transform(train), f"{name}_train")
+        te = self.wf.materialize(prep.transform(test), f"{name}_test")
+        n_train = tr.count()
+        preds, sizes = [], []
+        for depth in depths:
+            start = time.perf_counter()
+            model = models.fit_forest(tr, "occupancy_rate", s.trees, s.min_leaf, s.seed, int(depth))
+            sizes.append((int(depth), dataset, n_train, int(model.totalNumNodes), time.perf_counter() - start))
+            preds.append(model.transform(te).select(*KEYS, "prediction").withColumn("max_depth", F.lit(int(depth))))
+        scored = self.wf.materialize(union_all(preds), f"{name}_predictions")
+        metrics = scored.groupBy("max_depth").agg(F.count(F.lit(1)).alias("test_rows"), *regression_metric_aggs())
+        info = self.spark.createDataFrame(
+            sizes, "max_depth int, dataset string, train_rows long, total_nodes long, fit_seconds double"
+        )
+        return info.join(metrics, "max_depth", "left").select(
+            "max_depth", "dataset", "train_rows", "test_rows", "MAE", "RMSE", "R2", "total_nodes", "fit_seconds"
+        )
+
     # -- helpers --------------------------------------------------------------------------------------
     def _settings(self, models_):
         if models_ is None:

@@ -304,6 +304,14 @@ def run_fold_signal_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return wf.materialize(fold_selection_uplift(results, shared), "fold_signal_uplift")
 
 
+def run_forest_depth_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest error, size and fit time at maximum depths 4, 6 and 8 on the same-window split with the
+    signal-augmented features (400 trees, at least 3 rows per leaf, seed 42), to choose the depth that
+    large panels can afford: split statistics and trees grow about twice per extra level."""
+    wf = Workflow(spark, folder, name="forest_depth_sensitivity")
+    return wf.materialize(Backtest(wf).depth_sweep(), "forest_depth_sensitivity")
+
+
 def run_best_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Test series of the lowest-RMSE signal-augmented run of the same-window comparison."""
     results, preds, _ = Backtest(Workflow(spark, folder, name="best_model_predictions")).same_window()

@@ -82,3 +82,17 @@ def test_scoreboard_resumes_at_first_unwritten_stage(spark, planted, scratch, mo
     assert board["holdout"].best_naive_rmse is None and board["same_window_benchmark"].best_naive_rmse is not None
     for r in board.values():
         assert r.uplift == r.best_baseline_rmse - r.best_trends_rmse
+
+
+def test_depth_sweep_sizes_and_rows(spark, planted):
+    wf = Workflow(spark, planted, name="planted_depth_sweep")
+    bt = Backtest(wf, ModelSettings(trees=20))
+    rows = sorted(bt.depth_sweep(depths=(2, 4)).collect(), key=lambda r: r.max_depth)
+    assert [r.max_depth for r in rows] == [2, 4]
+    train, test = bt.split(bt.modelling_frame(wf.feature_table))
+    n_train, n_test = train.count(), test.count()
+    for r in rows:
+        assert (r.train_rows, r.test_rows) == (n_train, n_test)
+        assert 20 <= r.total_nodes <= 20 * (2 ** (r.max_depth + 1) - 1)
+        assert r.fit_seconds > 0 and r.RMSE >= r.MAE >= 0
+    assert rows[0].total_nodes <= rows[1].total_nodes
