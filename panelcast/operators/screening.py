@@ -356,18 +356,14 @@ def best_market_leads(market_screen: DataFrame) -> DataFrame:
 def fold_lag_ranks(observations: DataFrame, axis: DataFrame, signals: DataFrame, folds) -> DataFrame:
     """Signal-lag ranking per walk-forward fold from observations dated up to the fold's last training date.
 
-    Each observation is tagged with every fold whose training block reaches its date (at most one copy per
-    fold), then reduced to one row per (fold, date) before meeting the lagged signals, so the fan-out is
-    folds x dates x signals x lags. Lags still count positions on the whole panel's date axis, which only
-    reaches back in time: no target dated after a fold's training block enters its ranking.
+    The observations are reduced to one row of target sums per date first; each date row is then tagged
+    with every fold whose training block reaches it, so the fan-out is folds x dates x signals x lags and
+    the observation scan is aggregated once. Lags still count positions on the whole panel's date axis,
+    which only reaches back in time: no target dated after a fold's training block enters its ranking.
     """
-    tags = [F.when(F.col("stay_date") <= F.lit(f.train_end), F.lit(f.fold)) for f in folds]
-    tagged = observations.select("*", F.explode(F.array(*tags)).alias("fold")).where(F.col("fold").isNotNull())
-    stats = tagged.groupBy("fold", F.col("stay_date").alias("date")).agg(
-        F.count("occupancy_rate").alias("occupancy_rate__n"), F.sum("occupancy_rate").alias("occupancy_rate__s"),
-        F.sum(F.col("occupancy_rate") * F.col("occupancy_rate")).alias("occupancy_rate__ss"),
-        F.min("occupancy_rate").alias("occupancy_rate__min"), F.max("occupancy_rate").alias("occupancy_rate__max"),
-    )
+    per_date = date_target_stats(observations)
+    tags = [F.when(F.col("date") <= F.lit(f.train_end), F.lit(f.fold)) for f in folds]
+    stats = per_date.select("*", F.explode(F.array(*tags)).alias("fold")).where(F.col("fold").isNotNull())
     lagged = signal_lags(axis, signals)
     m = pooled_moments(stats, lagged, ["fold", "feature", "lag_days"], broadcast_stats=False)
     m = m.where((F.col("n") >= MIN_PAIRS) & (F.col("xmin") < F.col("xmax")))
