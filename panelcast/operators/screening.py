@@ -378,3 +378,21 @@ def select_fold_top_lags(fold_ranks: DataFrame, k: int = 8) -> DataFrame:
     """Per fold, the first ``k`` ranked pairs with their forecasting column names (folds x k rows at most)."""
     top = fold_ranks.where(F.col("rank") <= k)
     return top.select("fold", "rank", "feature", "lag_days", lag_feature_name(), "abs_pearson")
+
+
+def market_home_leads(market_screen: DataFrame, lags=SIGNAL_LAGS) -> DataFrame:
+    """Per market, the one own-country signal and lead lag (from ``lags``) with the largest signed r; ties go
+    to the smaller lag, then the feature name. One row per market with a usable own signal."""
+    leads = market_screen.where(F.col("pearson_r").isNotNull() & F.col("lag_days").isin(*[int(k) for k in lags]))
+    w = Window.partitionBy("market_code").orderBy(F.desc("pearson_r"), F.asc("lag_days"), F.asc("feature"))
+    best = leads.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return best.select("market_code", "feature", "lag_days", "pearson_r")
+
+
+def home_signal_values(axis: DataFrame, signals: DataFrame, leads: DataFrame) -> DataFrame:
+    """(market_code, date, home_signal) from each market's chosen signal shifted by its lead lag on the panel's
+    date axis. The result has at most markets x dates rows, bounded by the calendar and the market list."""
+    lagged = signal_lags(axis, signals.join(leads.select("feature").distinct(), "feature", "left_semi"))
+    return lagged.join(leads.select("market_code", "feature", "lag_days"), ["feature", "lag_days"]).select(
+        "market_code", "date", F.col("lagged_value").alias("home_signal")
+    )

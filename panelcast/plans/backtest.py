@@ -28,6 +28,7 @@ RULE = "RuleBased"
 PERSISTENCE = "NaivePersistence"
 SEASONAL = "SeasonalNaive7"
 FOLD_SELECTED = "fold_selected_trends"
+HOME_SIGNAL = "baseline_plus_home_signal"
 KEYS = ["hotel_id", "date", "occupancy_rate"]
 
 
@@ -308,6 +309,37 @@ class Backtest:
             "max_depth", "dataset", "train_rows", "test_rows", "MAE", "RMSE", "R2", "total_nodes", "fit_seconds"
         )
 
+    def home_signal(self, models_: tuple[str, ...] = (RIDGE,), name: str = "home_signal"):
+        """Walk-forward folds of the feature table with two feature sets on the same rows: the baseline, and
+        the baseline plus ``home_signal``, the value of the hotel's own market's strongest leading search
+        signal at its lead lag. Rows are those whose market has such a signal with a value on the row's date.
+
+        Returns (predictions with market_code, leads per market).
+        """
+        wf = self.wf
+        screen = screening.market_signal_screen(wf.observations, wf.hotels, wf.markets, wf.signals)
+        leads = wf.materialize(screening.market_home_leads(screen), f"{name}_leads")
+        values = screening.home_signal_values(wf.axis, wf.signals, leads)
+        # Both sides of the value join are keyed by market and date; the value table is bounded by
+        # markets x calendar dates, the hotel table by the property registry, so the planner picks the joins.
+        rows = (
+            self.modelling_frame(wf.feature_table)
+            .join(wf.hotels.select("hotel_id", "market_code"), "hotel_id")
+            .join(values, ["market_code", "date"])
+        )
+        table = wf.materialize(rows, f"{name}_rows")
+        folds = splits.walk_forward_folds(wf.feature_table)
+        sets = {BASELINE: list(BASELINE_NUMERIC), HOME_SIGNAL: list(BASELINE_NUMERIC) + ["home_signal"]}
+        settings = self._settings(models_)
+        tasks = [(f.fold, splits.fold_rows(table, f, "train"), splits.fold_rows(table, f, "test")) for f in folds]
+        out = RunOutput()
+        with ThreadPoolExecutor(max_workers=max(1, settings.parallel_fits)) as pool:
+            fits = pool.map(lambda t: fit_grid(t[1], t[2], sets, settings, fold=t[0], carry=("market_code",)), tasks)
+            for r in fits:
+                self._add(out, r)
+        preds = wf.materialize(union_all(out.predictions), f"{name}_predictions")
+        return preds, leads
+
     # -- helpers --------------------------------------------------------------------------------------
     def _settings(self, models_):
         if models_ is None:
@@ -352,3 +384,21 @@ def fold_selection_uplift(results: DataFrame, shared: DataFrame) -> DataFrame:
         (F.col("baseline_rmse") - F.col("fold_trends_rmse")).alias("fold_uplift"),
         F.coalesce(F.col("shared_lags"), F.lit(0)).cast("int").alias("shared_lags"),
     )
+
+
+def market_uplift(predictions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per market: its home signal and lag, hotels and test rows, RMSE over every fold's test rows without
+    and with the home signal (best over models), and the uplift; positive means the home signal helped."""
+    per_run = predictions.groupBy("market_code", "dataset", "model").agg(
+        F.countDistinct("hotel_id").alias("hotels"), F.count(F.lit(1)).alias("test_rows"),
+        F.sqrt(F.avg((F.col("prediction") - F.col("occupancy_rate")) ** 2)).alias("RMSE"),
+    )
+    best = per_run.groupBy("market_code").agg(
+        F.max("hotels").alias("hotels"), F.max("test_rows").alias("test_rows"),
+        F.min(F.when(F.col("dataset") == BASELINE, F.col("RMSE"))).alias("baseline_rmse"),
+        F.min(F.when(F.col("dataset") == HOME_SIGNAL, F.col("RMSE"))).alias("home_signal_rmse"),
+    )
+    return leads.join(best, "market_code").select(
+        "market_code", F.col("feature").alias("home_feature"), "lag_days", "pearson_r", "hotels", "test_rows",
+        "baseline_rmse", "home_signal_rmse", (F.col("baseline_rmse") - F.col("home_signal_rmse")).alias("uplift"),
+    )

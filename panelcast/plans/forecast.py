@@ -12,7 +12,7 @@ from panelcast.operators import metrics as M
 from panelcast.operators import models, preprocess, splits
 from panelcast.plans.backtest import (
     AUGMENTED, BASELINE, FOREST, PERSISTENCE, RIDGE, RULE, SEASONAL, Backtest, ModelSettings, fit_grid,
-    fold_selection_uplift, rule_predictions, union_all, uplift,
+    fold_selection_uplift, market_uplift, rule_predictions, union_all, uplift,
 )
 from panelcast.plans.workflow import Workflow
 
@@ -312,6 +312,16 @@ def run_forest_depth_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return wf.materialize(Backtest(wf).depth_sweep(), "forest_depth_sensitivity")
 
 
+def run_market_signal_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per home market, whether its own country's search data improves walk-forward Ridge forecasts of its
+    hotels: the strongest own signal at a 7-28 position lead (from the market screen on all dates) is added
+    to the baseline features, one pooled model per fold, and each market's test rows are scored with and
+    without it. One row per market that has such a signal."""
+    wf = Workflow(spark, folder, name="market_signal_uplift")
+    preds, leads = Backtest(wf).home_signal()
+    return wf.materialize(market_uplift(preds, leads), "market_signal_uplift")
+
+
 def run_best_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Test series of the lowest-RMSE signal-augmented run of the same-window comparison."""
     results, preds, _ = Backtest(Workflow(spark, folder, name="best_model_predictions")).same_window()

@@ -1,5 +1,6 @@
 """Per-fold lag selection: each fold's ranking equals a brute-force ranking of its own training dates, never
-moves when later targets change, and the fold-selected backtest finds the planted lead."""
+moves when later targets change, and the fold-selected backtest finds the planted lead. Home-market signals:
+the lead choice per market and the planted market's uplift."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +73,29 @@ def test_fold_selection_finds_the_planted_lead_and_helps(spark, planted):
         assert u.fold_uplift > 0
         assert u.fold_uplift == u.baseline_rmse - u.fold_trends_rmse
         assert u.all_dates_uplift == u.baseline_rmse - u.all_dates_trends_rmse
+
+
+def test_market_home_lead_prefers_signed_r_then_smaller_lag(spark):
+    screen = spark.createDataFrame(
+        [("AA", "trends_a_x", 0, 0.99), ("AA", "trends_a_x", 14, 0.5), ("AA", "trends_a_y", 7, 0.5),
+         ("AA", "trends_a_y", 28, -0.9), ("BB", "trends_b_x", 0, 0.8), ("CC", "trends_c_x", 7, None)],
+        "market_code string, feature string, lag_days int, pearson_r double",
+    )
+    rows = {r.market_code: (r.feature, r.lag_days) for r in screening.market_home_leads(screen).collect()}
+    # Same-day values are not leads; the tie at r = 0.5 goes to the smaller lag.
+    assert rows == {"AA": ("trends_a_y", 7)}
+
+
+def test_home_signal_helps_the_planted_market(spark, planted):
+    from panelcast.plans.backtest import market_uplift
+
+    wf = Workflow(spark, planted, name="home_signal_planted")
+    preds, leads = Backtest(wf).home_signal()
+    rows = market_uplift(preds, leads).collect()
+    # Only Velmöria has search data; hotel 103's market has none, so it has no row.
+    assert [(r.market_code, r.home_feature, r.lag_days, r.hotels) for r in rows] == [
+        ("VL", "trends_velmoria_lead_signal", 14, 2)
+    ]
+    assert rows[0].uplift > 0
+    assert rows[0].uplift == rows[0].baseline_rmse - rows[0].home_signal_rmse
+    assert preds.where(F.col("hotel_id") == 103).count() == 0
