@@ -49,7 +49,9 @@ def pivot_signals(signals: DataFrame, names: list[str] | None = None) -> DataFra
     return per_date.select("obs_date", _complete_map(names, "_partial").alias("signals"))
 
 
-def _maybe_broadcast(df: DataFrame, rows: int, bytes_per_row: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, rows: int, bytes_per_row: int) -> DataFrame:
+    """``df`` with a broadcast hint when ``rows`` (a measured or proven bound) times ``bytes_per_row`` is
+    under the limit; otherwise unchanged, so the join shuffles."""
     return F.broadcast(df) if rows * bytes_per_row <= BROADCAST_LIMIT_BYTES else df
 
 
@@ -62,7 +64,7 @@ def build_master_panel(observations: DataFrame, signals: DataFrame, names: list[
     names = signal_names(signals) if names is None else names
     date_level = pivot_signals(signals, names).withColumnRenamed("obs_date", "date")
     dates = signals.select("obs_date").distinct().count()
-    date_level = _maybe_broadcast(date_level, dates, 16 + _ENTRY_BYTES * max(len(names), 1))
+    date_level = broadcast_if_small(date_level, dates, 16 + _ENTRY_BYTES * max(len(names), 1))
     obs = observations.select(F.col("stay_date").alias("date"), "hotel_id", "occupancy_rate")
     joined = obs.join(date_level, "date", "left")
     return joined.select(

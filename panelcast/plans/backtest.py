@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.stats import regression_metric_aggs
 from panelcast.operators import metrics as M
 from panelcast.operators import models, preprocess, screening, splits
+from panelcast.operators.panel import broadcast_if_small
 from panelcast.operators.features import (
     AUGMENTED, BASELINE, BASELINE_NUMERIC, TARGET_LAG_FEATURES, complete_for, feature_panel, flatten_signals,
 )
@@ -309,24 +310,31 @@ class Backtest:
             "max_depth", "dataset", "train_rows", "test_rows", "MAE", "RMSE", "R2", "total_nodes", "fit_seconds"
         )
 
-    def home_signal(self, models_: tuple[str, ...] = (RIDGE,), name: str = "home_signal"):
-        """Walk-forward folds of the feature table with two feature sets on the same rows: the baseline, and
-        the baseline plus ``home_signal``, the value of the hotel's own market's strongest leading search
-        signal at its lead lag. Rows are those whose market has such a signal with a value on the row's date.
-
-        Returns (predictions with market_code, leads per market).
-        """
+    def home_signal_rows(self, name: str = "home_signal") -> tuple[DataFrame, DataFrame]:
+        """Feature-table rows with market_code and ``home_signal``, and the lead chosen per market."""
         wf = self.wf
         screen = screening.market_signal_screen(wf.observations, wf.hotels, wf.markets, wf.signals)
         leads = wf.materialize(screening.market_home_leads(screen), f"{name}_leads")
         values = screening.home_signal_values(wf.axis, wf.signals, leads)
-        # Both sides of the value join are keyed by market and date; the value table is bounded by
-        # markets x calendar dates, the hotel table by the property registry, so the planner picks the joins.
+        # The value table holds at most (markets with a lead) x (axis dates) rows; with that bound measured it
+        # is broadcast to the feature rows instead of shuffling them. The hotel join is left to the planner.
+        values = broadcast_if_small(values, leads.count() * wf.axis.count(), 64)
         rows = (
             self.modelling_frame(wf.feature_table)
             .join(wf.hotels.select("hotel_id", "market_code"), "hotel_id")
             .join(values, ["market_code", "date"])
         )
+        return rows, leads
+
+    def home_signal(self, models_: tuple[str, ...] = (RIDGE,), name: str = "home_signal"):
+        """Walk-forward folds of the feature table with two feature sets on the same rows: the baseline, and
+        the baseline plus ``home_signal``, the value of the hotel's own market's strongest leading search
+        signal at its lead lag. Rows are those whose market has such a signal with a value on the row's date.
+
+        Returns (predictions with market_code, leads per market).
+        """
+        wf = self.wf
+        rows, leads = self.home_signal_rows(name)
         table = wf.materialize(rows, f"{name}_rows")
         folds = splits.walk_forward_folds(wf.feature_table)
         sets = {BASELINE: list(BASELINE_NUMERIC), HOME_SIGNAL: list(BASELINE_NUMERIC) + ["home_signal"]}
