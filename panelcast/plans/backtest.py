@@ -340,11 +340,16 @@ class Backtest:
         sets = {BASELINE: list(BASELINE_NUMERIC), HOME_SIGNAL: list(BASELINE_NUMERIC) + ["home_signal"]}
         settings = self._settings(models_)
         tasks = [(f.fold, splits.fold_rows(table, f, "train"), splits.fold_rows(table, f, "test")) for f in folds]
+        # A fold without home-signal rows on either side has nothing to fit or score.
+        tasks = [t for t in tasks if t[1].limit(1).count() and t[2].limit(1).count()]
         out = RunOutput()
         with ThreadPoolExecutor(max_workers=max(1, settings.parallel_fits)) as pool:
             fits = pool.map(lambda t: fit_grid(t[1], t[2], sets, settings, fold=t[0], carry=("market_code",)), tasks)
             for r in fits:
                 self._add(out, r)
+        if not out.predictions:
+            empty = table.select(*KEYS, "market_code", F.lit(None).cast("double").alias("prediction")).limit(0)
+            out.predictions = [_with_labels(empty, BASELINE, RIDGE, 0)]
         preds = wf.materialize(union_all(out.predictions), f"{name}_predictions")
         return preds, leads
 

@@ -99,3 +99,17 @@ def test_home_signal_helps_the_planted_market(spark, planted):
     assert rows[0].uplift > 0
     assert rows[0].uplift == rows[0].baseline_rmse - rows[0].home_signal_rmse
     assert preds.where(F.col("hotel_id") == 103).count() == 0
+
+
+def test_no_market_with_own_search_data_gives_no_rows(spark, tmp_path):
+    from panelcast.plans.backtest import market_uplift
+    from panelcast.sources import MARKETS_SCHEMA
+
+    folder = str(tmp_path / "no_home_data")
+    write_planted_tables(spark, folder)
+    # Made-up country names that match none of the planted search series.
+    markets = [("VL", "Nordavia", "North"), ("OS", "Ostrland", "North")]
+    spark.createDataFrame(markets, MARKETS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{folder}/markets.parquet")
+    preds, leads = Backtest(Workflow(spark, folder, name="no_home_data")).home_signal()
+    assert leads.count() == 0 and preds.count() == 0
+    assert market_uplift(preds, leads).count() == 0
