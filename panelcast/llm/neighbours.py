@@ -17,7 +17,7 @@ from panelcast.llm.tables import read_table, stored
 PIVOTS = 64
 PROBES = 10
 # The share of each file, nearest orders first, that is compared by cosine.
-RERANKED = 0.4
+RERANKED = 0.5
 # Rows of one file, and queries to it, that one task compares at a time.
 FILE_ROWS, FILE_QUERIES = 16_384, 2_048
 
@@ -30,11 +30,11 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def choose_pivots(vectors: DataFrame, most: int = PIVOTS) -> np.ndarray:
-    """Unit vectors of up to ``most`` different rows, one for every 16 rows in small tables.
+    """Unit vectors of up to ``most`` different rows, one for every four rows in small tables.
 
     The rows are a sample by a hash of the id, read from at most ``8 * most`` rows.
     """
-    wanted = max(1, min(most, vectors.count() // 16))
+    wanted = max(1, min(most, vectors.count() // 4))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(8 * most).toPandas()
     if sample.empty:
         return np.zeros((0, 0))
