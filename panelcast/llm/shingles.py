@@ -13,7 +13,7 @@ NORMAL = bytes(b if chr(b).isalnum() and b < 128 or b > 127 else 32 for b in byt
 
 
 @lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(BASE, -1, 1 << 64)
     powers = np.ones((2, n + 1), np.uint64)
     powers[0, 1:], powers[1, 1:] = BASE, inverse
@@ -48,7 +48,7 @@ def _hash_block(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
     edges = np.flatnonzero(np.diff(data != 32)) + 1
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers(1 << (len(data) - 1).bit_length())
+    power, inverse = powers(1 << (len(data) - 1).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * power[: len(data)], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * inverse[starts])
