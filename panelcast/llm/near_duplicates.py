@@ -148,37 +148,33 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
     ranks = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    members = stored(members.join(ranks, "node").select("bucket", "node", "degree"), "buckets")
-    items = texts.join(ranks.select("node"), "node", "left_semi").groupBy("node").agg(F.first("items").alias("items"))
-    items = stored(items, "items")
-
-    links = parts = tried = None
-    elected = members.select("bucket", "node").limit(0)
+    members = members.join(ranks, "node").select("bucket", "node", "degree", F.col("node").alias("part"), F.lit(False).alias("was_hub"))
+    parts = ranks.select("node", F.col("node").alias("part"))
+    items = texts.select("node", "items")
     while True:
-        placed = members.withColumn("part", F.col("node"))
-        if parts is not None:
-            placed = members.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-        done = placed.join(elected, ["bucket", "node"], "left_semi").select("bucket", "part")
-        waiting = placed.join(done, ["bucket", "part"], "left_anti")
-        hubs = stored(
-            waiting.groupBy("bucket").agg(F.max(F.struct("degree", "node", "part")).alias("hub")).select("bucket", "hub.node", "hub.part"), "hubs"
+        # Of the parts of a bucket that had no hub yet, the one with the best-connected text provides the next.
+        groups = members.groupBy("bucket", "part").agg(
+            F.max("was_hub").alias("done"), F.max(F.struct("degree", "node", "part")).alias("top")
+        )
+        hubs = groups.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.when(~F.col("done"), F.col("top"))).alias("hub"))
+        hubs = hubs.where("parts > 1 and hub is not null").select("bucket", "hub.node", "hub.part").toDF("bucket", "hub", "hub_part")
+        members = stored(members.join(hubs, "bucket"), "open-buckets")
+        pairs = stored(members.where("part != hub_part").select("node", "hub", "part", "hub_part").distinct(), "pairs")
+        asked = members.select("node").distinct()
+        items = stored(items.join(asked, "node", "left_semi").dropDuplicates(["node"]), "items")
+        compared = pairs.join(items.toDF("node", "x"), "node").join(items.toDF("hub", "y"), "hub")
+        links = stored(
+            compared.where(similarity("x", "y") >= least).select(F.col("part").alias("a"), F.col("hub_part").alias("b")).distinct(), "links"
         )
-        hub = hubs.select("bucket", F.col("node").alias("b"), F.col("part").alias("hub_part"))
-        pairs = placed.join(hub, "bucket").where("part != hub_part").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
-        pairs = pairs.distinct() if tried is None else pairs.distinct().join(tried, ["a", "b"], "left_anti")
-        compared = pairs.join(items.toDF("a", "x"), "a").join(items.toDF("b", "y"), "b")
-        compared = stored(compared.select("a", "b", similarity("x", "y").alias("similarity")), "compared")
-        tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
-        elected = elected.union(hubs.select("bucket", "node"))
-        found = compared.where(F.col("similarity") >= least).select("a", "b")
-        if found.isEmpty():
+        if links.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        parts = components(links)
+        joined = components(links).toDF("part", "joined")
+        parts = stored(parts.join(joined, "part", "left").select("node", F.coalesce("joined", "part").alias("part")), "parts")
+        members = members.join(joined, "part", "left").select(
+            "bucket", "node", "degree", F.coalesce("joined", "part").alias("part"), (F.col("was_hub") | (F.col("node") == F.col("hub"))).alias("was_hub")
+        )
 
-    classed = texts.select("doc_id", "node").withColumn("part", F.col("node"))
-    if parts is not None:
-        classed = texts.select("doc_id", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    classed = texts.select("doc_id", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     classes = classed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return classed.join(classes, "part", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size")
