@@ -185,7 +185,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     row = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     spans = repeated_spans(docs.select(row.alias("row"), "text").where(F.octet_length("text") >= length), length)
-    spans = spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
 
     @F.pandas_udf("struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>")
     def cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
@@ -204,7 +204,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     joined = docs.withColumn("_row", row).join(spans.withColumnRenamed("row", "_row"), "_row", "left")
-    result = joined.withColumn("_cut", cut("text", F.col("spans.start"), F.col("spans.stop")))
+    result = joined.withColumn("_cut", cut("text", F.col("_spans.start"), F.col("_spans.stop")))
     return result.select(*docs.columns, "_cut.*")
 
 
