@@ -52,7 +52,7 @@ def arrival_time(packed: F.Column) -> F.Column:
 
 
 def arrival_id(packed: F.Column) -> F.Column:
-    return ((packed % _id_span()) - _id_shift()).cast("long")
+    return (F.pmod(packed, _id_span()) - _id_shift()).cast("long")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:

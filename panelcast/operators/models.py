@@ -58,13 +58,17 @@ def forest_task_memory_mb(spark, share: float = 0.3, cap: int = 256, floor: int
     return int(max(floor, min(cap, budget)))
 
 
-def stable_order(train: DataFrame, keys=("hotel_id", "date"), partitions: int = 8) -> DataFrame:
-    """Deterministic partitioning and row order for seeded, order-sensitive learners."""
-    return train.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+def stable_order(train: DataFrame, keys=("hotel_id", "date"), rows_per_task: int = 50_000) -> DataFrame:
+    """The same partitions and row order on every run, for seeded, order-sensitive learners.
+
+    Rows are dealt by a hash of ``keys``; the row count alone sets the number of partitions.
+    """
+    partitions = max(8, -(-train.count() // rows_per_task))
+    return train.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def fit_forest(train: DataFrame, label: str = "occupancy_rate", trees: int = 400, min_leaf: int = 3, seed: int = 42,
-               max_depth: int = 8, max_bins: int = 16, partitions: int = 8, max_memory_mb: int | None = None):
+               max_depth: int = 8, max_bins: int = 16, max_memory_mb: int | None = None):
     """Regression forest: every feature considered at each split, bootstrap rows, fixed seed."""
     if max_memory_mb is None:
         max_memory_mb = forest_task_memory_mb(train.sparkSession)
@@ -73,7 +77,7 @@ def fit_forest(train: DataFrame, label: str = "occupancy_rate", trees: int = 400
         minInstancesPerNode=min_leaf, featureSubsetStrategy="all", seed=seed, maxDepth=max_depth,
         maxBins=max_bins, subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=max_memory_mb, cacheNodeIds=True,
     )
-    return rf.fit(stable_order(train, partitions=partitions))
+    return rf.fit(stable_order(train))
 
 
 def importances(model, names: list[str]) -> list[tuple[str, float]]:

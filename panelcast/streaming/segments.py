@@ -39,17 +39,18 @@ def write_segment(df: DataFrame, path: str, segment: str | None = None, segment_
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def read_current(spark: SparkSession, path: str, keys: list[str], order: list[str], carry: list[str],
                  schema=None, where: F.Column | None = None) -> DataFrame:
     """The current row per key across all segments, or an empty frame when nothing was merged yet.
     ``where`` (on key columns only) is applied to the scan, before the reduction."""
-    try:
-        table = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    table = table.drop(SEGMENT)
+    table = spark.read.parquet(path).drop(SEGMENT)
     if where is not None:
         table = table.where(where)
     return latest_per_key(table, keys, order, carry)
