@@ -2,13 +2,15 @@
 
 A text is the set of its five-word shingles, repeats told apart, each weighted by how rare it is in the corpus. Equal
 samples of two texts are as likely as their weighted Jaccard similarity is high; texts that agree in a band of samples
-share a bucket. In each bucket, texts are compared with a well-connected one, then with one of every part that is still
-apart, until a whole pass finds nothing new. Only pairs of true similarity count as links.
+share a bucket. In each bucket, texts are compared with a well-connected one, then with texts of up to ``HUBS`` parts that
+are still apart. Where more parts remain, as around a passage that thousands of texts quote, texts are dealt anew by their
+rarest shingles, of which similar texts always share one. Only pairs of true similarity count as links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,8 @@ from panelcast.llm.shingles import mixed, shingle_hashes
 from panelcast.llm.tables import read_table, stored
 
 BANDS, ROWS = 12, 3
+# Parts of a bucket that are compared with the rest of it in the second and third pass; twice as many in each later one.
+HUBS = 16
 # Document frequencies are counted in so many hash cells: a table of fixed size that resolves frequent shingles.
 CELLS = 1 << 18
 CELL_BLOCKS = 64
@@ -53,7 +57,7 @@ def cell_weights(docs: DataFrame) -> np.ndarray:
     def rows(counts: np.ndarray) -> pd.DataFrame:
         return pd.DataFrame({"block": range(CELL_BLOCKS), "counts": list(counts.reshape(CELL_BLOCKS, size))})
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(CELLS, np.int64)
         for batch in batches:
             for hashes in shingle_hashes(batch["text"]):
@@ -71,7 +75,7 @@ def cell_weights(docs: DataFrame) -> np.ndarray:
     schema = "block int, counts array<long>"
     texts = docs.select("text").where("text is not null")
     total = texts.count()
-    sums = texts.mapInPandas(count, schema).repartition(CELL_BLOCKS, "block").mapInPandas(add, schema).toPandas()
+    sums = texts.mapInPandas(tally, schema).repartition(CELL_BLOCKS, "block").mapInPandas(add, schema).toPandas()
     counts = np.concatenate([np.zeros(0), *sums.sort_values("block")["counts"]]) if len(sums) else np.zeros(CELLS)
     return (1 + IDF_SHARE * np.log(max(total, 1) / np.maximum(counts, 1))).astype(np.float32)
 
@@ -108,6 +112,25 @@ def weighted_jaccard(a: bytes, b: bytes, weights: np.ndarray) -> float:
     return float(shared / (weights[x & mask].sum() + weights[y & mask].sum() - shared))
 
 
+def rarest(items: np.ndarray, weights: np.ndarray, least: float) -> np.ndarray:
+    """The elements, rarest first, before which a text must share one with every text of similarity ``least`` or more.
+
+    Similar texts share at least ``least`` of each one's weight, so the first shared element comes before less than
+    that is left.
+    """
+    cells = weights[items & np.uint32(CELLS - 1)].astype(np.float64)
+    order = np.lexsort((items, -cells))
+    left = np.cumsum(cells[order][::-1])[::-1]
+    return items[order][left >= least * cells.sum() - 1e-6].astype(np.int64)
+
+
+def crowded_texts(members: DataFrame) -> DataFrame:
+    """(node, part) of the texts in buckets where some parts are still to be compared with the rest."""
+    groups = members.groupBy("bucket", "part").agg(F.max("was_hub").alias("done"))
+    crowded = groups.groupBy("bucket").agg(F.count("*").alias("parts"), F.count_if(~F.col("done")).alias("fresh"))
+    return members.join(crowded.where("parts > 1 and fresh > 0"), "bucket", "left_semi").select("node", "part").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, part) of every node in ``links`` (a, b): the smallest node that a path of links leads to."""
     both = stored(links.select("a", "b").union(links.select("b", "a")), "links")
@@ -141,38 +164,67 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([weighted_jaccard(x, y, weights) for x, y in zip(a, b, strict=True)], dtype=float)
 
-    own = F.when(F.length("text") > 0, F.sha2("text", 256))
+    @F.pandas_udf("array<long>")
+    def rare(items: pd.Series) -> pd.Series:
+        return items.map(lambda x: rarest(np.frombuffer(x, np.uint32), weights, least))
+
+    own = F.when(F.length("text") > 0, F.unhex(F.sha2("text", 256)))
     texts = stored(docs.select("doc_id", own.alias("node"), signature("text").alias("s")).select("doc_id", "node", "s.*"), "signatures")
     bands = texts.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
     members = bands.select("node", F.posexplode("bands").alias("band", "key")).select("node", F.xxhash64("band", "key").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
     ranks = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    members = members.join(ranks, "node").select("bucket", "node", "degree", F.col("node").alias("part"), F.lit(False).alias("was_hub"))
+    members = members.join(ranks, "node").select(
+        "bucket", "node", "degree", F.col("node").alias("part"), F.lit(False).alias("was_hub"), F.lit(True).alias("joins")
+    )
     parts = ranks.select("node", F.col("node").alias("part"))
     items = texts.select("node", "items")
-    while True:
-        # Of the parts of a bucket that had no hub yet, the one with the best-connected text provides the next.
+    for turn in count():
+        hubs_each = HUBS << max(turn - 2, 0) if turn else 1
+        # Of the parts of a bucket that had no hub yet, the one with the best-connected text provides one, others at random.
         groups = members.groupBy("bucket", "part").agg(
-            F.max("was_hub").alias("done"), F.max(F.struct("degree", "node", "part")).alias("top")
+            F.max("was_hub").alias("done"), F.max("joins").alias("joins"), F.max(F.struct("degree", "node", "part")).alias("top")
         )
-        hubs = groups.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.when(~F.col("done"), F.col("top"))).alias("hub"))
-        hubs = hubs.where("parts > 1 and hub is not null").select("bucket", "hub.node", "hub.part").toDF("bucket", "hub", "hub_part")
-        members = stored(members.join(hubs, "bucket"), "open-buckets")
-        pairs = stored(members.where("part != hub_part").select("node", "hub", "part", "hub_part").distinct(), "pairs")
-        asked = members.select("node").distinct()
-        items = stored(items.join(asked, "node", "left_semi").dropDuplicates(["node"]), "items")
-        compared = pairs.join(items.toDF("node", "x"), "node").join(items.toDF("hub", "y"), "hub")
-        links = stored(
-            compared.where(similarity("x", "y") >= least).select(F.col("part").alias("a"), F.col("hub_part").alias("b")).distinct(), "links"
+        fresh = F.when(~F.col("done"), F.col("top"))
+        open_buckets = groups.groupBy("bucket").agg(
+            F.count("*").alias("parts"), F.count(fresh).alias("fresh"), F.max(fresh).alias("best"), F.max("joins").alias("open")
         )
-        if links.isEmpty():
+        drawn = F.pmod(F.xxhash64("part", F.lit(turn)), F.lit(1 << 20)) * F.col("fresh") < (hubs_each - 1) * (1 << 20)
+        hubs = groups.where("not done").join(open_buckets.where("open and parts > 1"), "bucket").where((F.col("top") == F.col("best")) | drawn)
+        hubs = stored(hubs.select("bucket", F.col("top.node").alias("hub"), F.col("part").alias("hub_part")), "hubs")
+        members = stored(members.join(hubs.select("bucket").distinct(), "bucket", "left_semi"), "open-buckets")
+        pairs = members.join(hubs, "bucket").where("part != hub_part").select("node", "hub", "part", "hub_part").distinct()
+        items = stored(items.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "items")
+        compared = pairs.join(items.toDF("node", "x"), "node").join(items.toDF("hub", "y"), "hub")
+        alike = compared.where(similarity("x", "y") >= least)
+        links = stored(alike.select(F.col("part").alias("a"), F.col("hub_part").alias("b"), "hub").distinct(), "links")
+        if turn > 1 and links.isEmpty():
             break
         joined = components(links).toDF("part", "joined")
         parts = stored(parts.join(joined, "part", "left").select("node", F.coalesce("joined", "part").alias("part")), "parts")
-        members = members.join(joined, "part", "left").select(
-            "bucket", "node", "degree", F.coalesce("joined", "part").alias("part"), (F.col("was_hub") | (F.col("node") == F.col("hub"))).alias("was_hub")
+        # After the second turn, a bucket goes on while its own hubs find something.
+        found = links.select("hub", F.lit(True).alias("found")).distinct()
+        asked = hubs.join(found, "hub", "left").select("bucket", F.col("hub").alias("node"), (F.col("found").isNotNull() | F.lit(turn == 0)).alias("now"))
+        members = members.join(joined, "part", "left").join(asked, ["bucket", "node"], "left").select(
+            "bucket",
+            "node",
+            "degree",
+            F.coalesce("joined", "part").alias("part"),
+            (F.col("was_hub") | F.col("now").isNotNull()).alias("was_hub"),
+            F.coalesce("now", F.lit(False)).alias("joins"),
         )
+        if turn == 1:
+            # Among texts around one passage, the shortest is the most similar to all others, so it comes first.
+            keys = crowded_texts(members).join(items, "node").select(
+                "node", "part", (-F.octet_length("items")).cast("long").alias("degree"), F.explode(rare("items")).alias("bucket")
+            )
+            keys = stored(keys, "rare-shingles")
+            apart = keys.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+            members = keys.join(apart, "bucket", "left_semi").select(
+                "bucket", "node", "degree", "part", F.lit(False).alias("was_hub"), F.lit(True).alias("joins")
+            )
+            members = stored(members, "rare-buckets")
 
     classed = texts.select("doc_id", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     classes = classed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
