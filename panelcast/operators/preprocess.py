@@ -8,6 +8,7 @@ they differ from the intended rules (Imputer's approximate median; StandardScale
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -101,17 +102,32 @@ class Preprocessor:
     def fit(self, train: DataFrame) -> "Preprocessor":
         self.stats = numeric_stats(train, self.numeric)
         if self.entity:
-            self.levels = category_levels(train, self.entity).cache()
-            self.level_ids = [r[0] for r in self.levels.orderBy("slot").select(self.entity).collect()]
+            self.levels = category_levels(train, self.entity)
             self.mode = mode_entity(self.levels, self.entity)
-            slotted = self._slots(train)
-            self.encoder = OneHotEncoder(inputCols=["_slot"], outputCols=["_entity_vec"], dropLast=True,
-                                         handleInvalid="keep").fit(slotted)
         return self
 
+    @cached_property
+    def level_ids(self) -> list:
+        """Train hotels in indicator order; only learners that need indicators ask for them."""
+        return [r[0] for r in self.levels.orderBy("slot").select(self.entity).collect()]
+
+    @cached_property
+    def encoder(self):
+        slots = self.levels.select(F.col("slot").cast("double").alias("_slot"))
+        return OneHotEncoder(inputCols=["_slot"], outputCols=["_entity_vec"], dropLast=True, handleInvalid="keep").fit(slots)
+
+    def numeric_inputs(self) -> list[F.Column]:
+        """The filled, centred and scaled numeric inputs."""
+        return [
+            (F.coalesce(F.col(s.feature).cast("double"), F.lit(s.median)) - F.lit(s.mean)) / F.lit(s.scale) for s in self.stats
+        ]
+
+    def entity_key(self) -> F.Column:
+        """The row's hotel, or the most frequent train hotel where it is missing."""
+        return F.coalesce(F.col(self.entity), F.lit(self.mode))
+
     def _slots(self, df: DataFrame) -> DataFrame:
-        ent = F.coalesce(F.col(self.entity), F.lit(self.mode))
-        keyed = df.withColumn("_entity_key", ent)
+        keyed = df.withColumn("_entity_key", self.entity_key())
         levels = self.levels.select(F.col(self.entity).alias("_entity_key"), "slot")
         joined = keyed.join(levels, "_entity_key", "left")
         return joined.withColumn("_slot", F.coalesce(F.col("slot"), F.lit(len(self.level_ids))).cast("double")).drop(
@@ -119,12 +135,7 @@ class Preprocessor:
         )
 
     def transform(self, df: DataFrame) -> DataFrame:
-        scaled = [
-            ((F.coalesce(F.col(s.feature).cast("double"), F.lit(s.median)) - F.lit(s.mean)) / F.lit(s.scale)).alias(
-                f"_num_{i}"
-            )
-            for i, s in enumerate(self.stats)
-        ]
+        scaled = [x.alias(f"_num_{i}") for i, x in enumerate(self.numeric_inputs())]
         out = df.select("*", *scaled)
         inputs = [f"_num_{i}" for i in range(len(self.stats))]
         if self.entity:

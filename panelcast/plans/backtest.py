@@ -69,18 +69,19 @@ def fit_grid(train: DataFrame, test: DataFrame, sets: dict[str, list[str]], sett
     for dataset, numeric in sets.items():
         name = dataset + suffix
         prep = preprocess.Preprocessor(numeric).fit(train)
-        tr, te = prep.transform(train), prep.transform(test)
         n_train = train.count()
+        if any(model != RIDGE for model in settings.models):
+            tr, te = prep.transform(train), prep.transform(test)
         for model_name in settings.models:
             if model_name == RIDGE:
-                model = models.fit_ridge(tr, label, settings.alpha, n_features=len(prep.slot_names()))
+                model = models.fit_hotel_ridge(train, prep, label, settings.alpha)
             elif model_name == FOREST:
                 model = models.fit_forest(tr, label, settings.trees, settings.min_leaf, settings.seed, settings.max_depth)
                 for feat, imp in models.importances(model, prep.slot_names()):
                     out.importances.append((fold, name, model_name, feat, imp))
             else:
                 raise ValueError(f"unknown model {model_name}")
-            pred = model.transform(te).select(*KEYS, *carry, "prediction")
+            pred = model.transform(test if model_name == RIDGE else te).select(*KEYS, *carry, "prediction")
             out.predictions.append(_with_labels(pred, name, model_name, fold))
             out.train_rows.append((fold, name, model_name, n_train))
     return out

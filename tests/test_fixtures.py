@@ -207,7 +207,7 @@ def test_ridge_matches_closed_form(spark):
     df = spark.createDataFrame(rows, "hotel_id long, a double, b double, occupancy_rate double")
     prep = preprocess.Preprocessor(["a", "b"]).fit(df)
     tr = prep.transform(df)
-    model = fit_ridge(tr, alpha=1.0, n_features=len(prep.slot_names()))
+    model = fit_ridge(tr, alpha=1.0)
     got = np.array([r.prediction for r in model.transform(tr).orderBy("a").collect()])
     X = np.array([r.features.toArray() for r in tr.orderBy("a").collect()])
     Y = np.array([r.occupancy_rate for r in tr.orderBy("a").collect()])
@@ -223,7 +223,7 @@ def test_ridge_single_feature_fixture(spark):
     df = spark.createDataFrame([(1.0, 10.0), (2.0, 20.0), (3.0, 30.0), (4.0, 40.0)], "x double, occupancy_rate double")
     prep = preprocess.Preprocessor(["x"], entity=None).fit(df)
     tr = prep.transform(df)
-    model = fit_ridge(tr, alpha=1.0, n_features=1)
+    model = fit_ridge(tr, alpha=1.0)
     assert model.coefficients[0] == pytest.approx(8.944272, abs=1e-5)
     preds = [r.prediction for r in model.transform(tr).orderBy("x").collect()]
     assert preds == pytest.approx([13.0, 21.0, 29.0, 37.0], abs=1e-6)

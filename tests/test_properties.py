@@ -65,6 +65,6 @@ def test_ridge_ignores_row_order_and_partitioning(spark):
     outputs = []
     for df in (base, base.orderBy("occupancy_rate").repartition(7), base.repartition(1)):
         prep = preprocess.Preprocessor(["a"]).fit(df)
-        model = fit_ridge(prep.transform(df), n_features=len(prep.slot_names()))
+        model = fit_ridge(prep.transform(df))
         outputs.append(np.array([model.intercept, *model.coefficients.toArray()]))
     assert np.allclose(outputs[0], outputs[1], atol=1e-9) and np.allclose(outputs[0], outputs[2], atol=1e-9)
