@@ -208,10 +208,10 @@ def _robust_r(m: DataFrame, prefix: str, min_n: int):
     return F.when(F.col(f"{prefix}n") >= min_n, r)
 
 
-def robustness(observations: DataFrame, signals: DataFrame, lags=(0,), min_n: int = ROBUST_MIN_PAIRS,
-               axis: DataFrame | None = None) -> DataFrame:
-    """pearson_raw against occupancy and pearson_hotel_z against full-history per-property z-scores, for
-    every signal and lag (0 = same day); abs_delta = |z r| - |raw r|. Every (signal, lag) gets a row."""
+def target_correlations(observations: DataFrame, signals: DataFrame, lags=(0,), min_n: int = MIN_PAIRS,
+                        axis: DataFrame | None = None) -> DataFrame:
+    """Correlation of every signal and lag (0 = same day) with occupancy and with full-history per-property
+    z-scores, each with its p-value; ``n`` counts the z-score pairs. Every (signal, lag) gets a row."""
     axis = date_axis(observations) if axis is None else axis
     z = entity_zscore(observations)
     stats = date_target_stats(z, ("occupancy_rate", "occupancy_z"))
@@ -236,12 +236,30 @@ def robustness(observations: DataFrame, signals: DataFrame, lags=(0,), min_n: in
     return out.select(
         "feature",
         F.col("lag_days").cast("int").alias("lag_days"),
+        F.col("z_n").cast("long").alias("n"),
         pr.alias("pearson_raw"),
+        t_test_p_value(pr, F.col("r_n")).alias("pearson_p_raw"),
         pz.alias("pearson_hotel_z"),
-        (F.abs(pz) - F.abs(pr)).alias("abs_delta"),
+        t_test_p_value(pz, F.col("z_n")).alias("pearson_p_hotel_z"),
+        (F.abs(pz) - F.abs(pr)).alias("abs_change"),
     )
 
 
+def robustness(observations: DataFrame, signals: DataFrame, lags=(0,), min_n: int = ROBUST_MIN_PAIRS,
+               axis: DataFrame | None = None) -> DataFrame:
+    """Raw against z-scored correlation of every signal and lag; abs_delta = |z r| - |raw r|."""
+    both = target_correlations(observations, signals, lags, min_n, axis)
+    return both.select("feature", "lag_days", "pearson_raw", "pearson_hotel_z", F.col("abs_change").alias("abs_delta"))
+
+
+def best_normalized_lags(correlations: DataFrame) -> DataFrame:
+    """Per signal, the lag with the largest signed z-score correlation (ties to the smaller lag), ranked."""
+    best = Window.partitionBy("feature").orderBy(F.desc("pearson_hotel_z"), "lag_days")
+    rows = correlations.where("pearson_hotel_z is not null").withColumn("_rn", F.row_number().over(best)).where("_rn = 1")
+    place = F.row_number().over(Window.orderBy(F.desc("pearson_hotel_z"), "feature")).cast("int")
+    return rows.select(place.alias("rank"), *correlations.columns)
+
+
 def best_lag_overlay(observations: DataFrame, signals: DataFrame, ranked: DataFrame,
                      axis: DataFrame | None = None) -> DataFrame:
     """Daily mean occupancy beside the rank-1 lagged signal, both z-scored over the returned rows.

@@ -573,3 +573,36 @@ fsweep AS (
 SELECT fold, feature, lag_days, pearson, abs(pearson) AS abs_pearson, n,
   CAST(row_number() OVER (PARTITION BY fold ORDER BY abs(pearson) DESC, feature, lag_days) AS INTEGER) AS rank
 FROM fsweep WHERE pearson IS NOT NULL"""
+
+BEST_NORMALIZED_LAGS = BASE + ",\n" + ZSCORED + """,
+pairs AS (SELECT feature, lag_days, z.occupancy_rate AS y, z.occupancy_z AS yz, l.lagged_value AS x
+          FROM zobs z JOIN slags l ON l.date = z.stay_date),
+rs AS (
+  SELECT feature, lag_days, 'raw' AS side, count(*) AS n,
+    CASE WHEN count(*) >= 11 AND min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS r
+  FROM pairs GROUP BY feature, lag_days
+  UNION ALL
+  SELECT feature, lag_days, 'z', count(*),
+    CASE WHEN count(*) >= 11 AND min(x) < max(x) AND min(yz) < max(yz) THEN corr(yz, x) END
+  FROM pairs WHERE yz IS NOT NULL GROUP BY feature, lag_days)""" + _t_test_p("feature, lag_days, side", "rs") + """,
+sides AS (SELECT * FROM rs JOIN pvals USING (feature, lag_days, side)),
+best AS (
+  SELECT * FROM sides WHERE side = 'z' AND r IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY feature ORDER BY r DESC, lag_days) = 1)
+SELECT CAST(row_number() OVER (ORDER BY z.r DESC, feature) AS INTEGER) AS rank, feature, CAST(lag_days AS INTEGER) AS lag_days,
+  z.n, w.r AS pearson_raw, w.p AS pearson_p_raw, z.r AS pearson_hotel_z, z.p AS pearson_p_hotel_z, abs(z.r) - abs(w.r) AS abs_change
+FROM best z JOIN (SELECT * FROM sides WHERE side = 'raw') w USING (feature, lag_days)"""
+
+AS_OF_PERSISTENCE = "WITH " + OBSERVATIONS + """,
+actual AS (
+  SELECT hotel_id, stay_date, occupancy_rate, lag(occupancy_rate) OVER (PARTITION BY hotel_id ORDER BY stay_date) AS previous
+  FROM obs),
+forecasts AS (
+  SELECT a.hotel_id, a.occupancy_rate AS y, a.previous, u.occupancy_rate AS known, a.stay_date - u.stay_date AS age
+  FROM actual a JOIN usable u ON u.hotel_id = a.hotel_id AND u.stay_date < a.stay_date
+    AND u.received_at < CAST(a.stay_date AS TIMESTAMP)
+  QUALIFY row_number() OVER (
+    PARTITION BY a.hotel_id, a.stay_date ORDER BY u.stay_date DESC, u.received_at DESC, u.report_id DESC) = 1)
+SELECT hotel_id, count(*) AS forecasts, sqrt(avg(power(known - y, 2))) AS as_of_rmse,
+  sqrt(avg(power(previous - y, 2))) AS hindsight_rmse, avg(age) AS mean_age_days
+FROM forecasts GROUP BY hotel_id"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.stats import regression_metric_aggs
+from panelcast.operators.as_of import as_of_persistence
 from panelcast.operators import features as feats
 from panelcast.operators import metrics as M
 from panelcast.operators import models, preprocess, splits
@@ -120,6 +121,12 @@ def run_seasonal_naive(spark: SparkSession, folder: str) -> DataFrame:
     return preds.where(F.col("dataset") == SEASONAL)
 
 
+def run_as_of_persistence(spark: SparkSession, folder: str) -> DataFrame:
+    """Error per hotel of the persistence forecast when it may only use reports that had arrived in time."""
+    wf = Workflow(spark, folder, name="as_of_persistence")
+    return as_of_persistence(wf.reports, wf.observations)
+
+
 def run_rule_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """MAE, RMSE and R2 of both naive rules on the holdout period."""
     train, preds = _rules(spark, folder, "rule_metrics")

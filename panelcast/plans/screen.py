@@ -58,6 +58,19 @@ def run_lag_robustness(spark: SparkSession, folder: str) -> DataFrame:
     return screening.robustness(wf.observations, wf.signals, lags=screening.SIGNAL_LAGS, axis=wf.axis)
 
 
+def run_normalized_best_lags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each signal's best lag by correlation with per-hotel z-scored occupancy, to confirm the raw ranking.
+
+    Also writes the same-day correlations, those of every lag, and the 20 highest ones.
+    """
+    wf = Workflow(spark, folder, name="normalized_best_lags")
+    wf.materialize(screening.target_correlations(wf.observations, wf.signals, axis=wf.axis), "same_day_correlations")
+    lagged = screening.target_correlations(wf.observations, wf.signals, lags=screening.SIGNAL_LAGS, axis=wf.axis)
+    lagged = wf.materialize(lagged, "lag_correlations")
+    wf.materialize(lagged.orderBy(F.desc_nulls_last("pearson_hotel_z"), "feature", "lag_days").limit(20), "top_correlations")
+    return screening.best_normalized_lags(lagged)
+
+
 def run_best_lag_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """Daily mean occupancy beside the top-ranked lagged signal, both standardized."""
     wf = Workflow(spark, folder, name="best_lag_overlay")
