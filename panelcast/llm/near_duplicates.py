@@ -21,7 +21,7 @@ from panelcast.llm.shingles import mixed, shingle_hashes
 from panelcast.llm.tables import read_table, stored
 
 BANDS, ROWS = 12, 3
-# Parts of a bucket that are compared with the rest of it in the second and third pass; twice as many in each later one.
+# Parts of a bucket that are compared with the rest of it in the second and third pass; four times as many in each later one.
 HUBS = 16
 # Document frequencies are counted in so many hash cells: a table of fixed size that resolves frequent shingles.
 CELLS = 1 << 18
@@ -181,7 +181,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     parts = ranks.select("node", F.col("node").alias("part"))
     items = texts.select("node", "items")
     for turn in count():
-        hubs_each = HUBS << max(turn - 2, 0) if turn else 1
+        hubs_each = HUBS << 2 * max(turn - 2, 0) if turn else 1
         # Of the parts of a bucket that had no hub yet, the one with the best-connected text provides one, others at random.
         groups = members.groupBy("bucket", "part").agg(
             F.max("was_hub").alias("done"), F.max("joins").alias("joins"), F.max(F.struct("degree", "node", "part")).alias("top")
