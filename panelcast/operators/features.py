@@ -75,18 +75,23 @@ def flatten_signals(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def complete_case_counts(features: DataFrame, signal_names: list[str]) -> DataFrame:
-    """Rows, dates and date range kept by each feature set when it drops its own incomplete rows."""
+    """Rows, dates and date range kept by each feature set when it drops its own incomplete rows.
+
+    A set that keeps nothing has a row with zero counts.
+    """
     sets = {
         BASELINE: complete_for(BASELINE_NUMERIC),
         AUGMENTED: complete_for(BASELINE_NUMERIC, signal_names),
     }
     sets["common"] = sets[BASELINE] & sets[AUGMENTED]
-    tagged = features.select(
-        "date", F.explode(F.array(*[F.when(cond, F.lit(name)) for name, cond in sets.items()])).alias("dataset")
-    ).where(F.col("dataset").isNotNull())
-    return tagged.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("date").alias("dates"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-    )
+    counts = [
+        F.struct(
+            F.lit(name).alias("dataset"),
+            F.count_if(cond).alias("rows"),
+            F.countDistinct(F.when(cond, F.col("date"))).alias("dates"),
+            F.min(F.when(cond, F.col("date"))).alias("first_date"),
+            F.max(F.when(cond, F.col("date"))).alias("last_date"),
+        )
+        for name, cond in sets.items()
+    ]
+    return features.agg(F.array(*counts).alias("sets")).select(F.inline("sets"))
