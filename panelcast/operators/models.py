@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.preprocess import Preprocessor
+from panelcast.session import new_workspace
 
 
 def ridge_reg_param(train: DataFrame, label: str, alpha: float) -> float:
@@ -68,7 +69,10 @@ def fit_hotel_ridge(train: DataFrame, prep: Preprocessor, label: str = "occupanc
         prep.entity_key().alias("_hotel"), *[value.alias(name) for name, value in zip(names, values, strict=True)]
     )
     means = [F.avg(name).alias(f"{name}_mean") for name in names]
-    hotels = rows.groupBy("_hotel").agg(F.count(F.lit(1)).alias("_n"), *means).checkpoint()
+    hotels = rows.groupBy("_hotel").agg(F.count(F.lit(1)).alias("_n"), *means)
+    path = new_workspace(train.sparkSession, "hotel_means")
+    hotels.write.parquet(path)
+    hotels = train.sparkSession.read.schema(hotels.schema).parquet(path)
     left = F.lit(alpha) / (F.col("_n") + alpha)
     pull = F.col("_n") * left
     centre = hotels.agg(*[(F.sum(pull * F.col(f"{name}_mean")) / F.sum(pull)).alias(name) for name in names]).collect()[0]
