@@ -2,15 +2,15 @@
 
 A text is the set of its five-word shingles, repeats told apart, each weighted by how rare it is in the corpus. Equal
 samples of two texts are as likely as their weighted Jaccard similarity is high; texts that agree in a band of samples
-share a bucket. In each bucket, texts are compared with a well-connected one, then with texts of up to ``HUBS`` parts that
-are still apart. Where more parts remain, as around a passage that thousands of texts quote, texts are dealt anew by their
-rarest shingles, of which similar texts always share one. Only pairs of true similarity count as links.
+share a bucket. In each bucket, all texts are compared with a well-connected one, which links most copies. Wherever texts
+are still apart after that, every pair of them is compared, block by block. Buckets too crowded for this, as around a passage
+that a great many texts quote, are first dealt anew by the texts' rarest shingles, of which similar texts always share one.
+Only pairs of true similarity count as links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -21,8 +21,10 @@ from panelcast.llm.shingles import mixed, shingle_hashes
 from panelcast.llm.tables import read_table, stored
 
 BANDS, ROWS = 12, 3
-# Parts of a bucket that are compared with the rest of it in the second and third pass; four times as many in each later one.
-HUBS = 16
+# Texts in a block; a task compares two blocks at a time.
+BLOCK = 256
+# Buckets with more texts than this are dealt anew by rare shingles: each text is sent once per block of its bucket.
+CROWDED = 1 << 14
 # Document frequencies are counted in so many hash cells: a table of fixed size that resolves frequent shingles.
 CELLS = 1 << 18
 CELL_BLOCKS = 64
@@ -112,6 +114,37 @@ def weighted_jaccard(a: bytes, b: bytes, weights: np.ndarray) -> float:
     return float(shared / (weights[x & mask].sum() + weights[y & mask].sum() - shared))
 
 
+def similar_pairs(one: list[bytes], other: list[bytes], weights: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``one`` and ``other`` of all pairs whose weighted Jaccard similarity is ``least`` or more."""
+    sides = []
+    for texts in (one, other):
+        parts = [np.frombuffer(text, np.uint32) for text in texts]
+        sides.append((np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(part) for part in parts])))
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    cells = weights[common & np.uint32(CELLS - 1)]
+    totals, places = [], []
+    for (items, owners), texts in zip(sides, (one, other), strict=True):
+        totals.append(np.bincount(owners, weights[items & np.uint32(CELLS - 1)], len(texts)))
+        known = np.isin(items, common)
+        columns = np.searchsorted(common, items[known])
+        order = np.argsort(columns, kind="stable")
+        places.append((columns[order], owners[known][order]))
+    shared = np.zeros((len(one), len(other)))
+    for at in range(0, len(common), 4096):
+        width = min(4096, len(common) - at)
+        has = []
+        for (columns, owners), texts in zip(places, (one, other), strict=True):
+            part = slice(*np.searchsorted(columns, [at, at + width]))
+            has.append(np.zeros((len(texts), width), np.float32))
+            has[-1][owners[part], columns[part] - at] = 1
+        shared += (has[0] * cells[at : at + width]) @ has[1].T
+    ratio = shared / (totals[0][:, None] + totals[1] - shared)
+    # Sums in another order differ in the last digits, so close cases are decided one by one.
+    for i, j in np.argwhere(np.abs(ratio - least) < 1e-4):
+        ratio[i, j] = least if weighted_jaccard(one[i], other[j], weights) >= least else 0
+    return np.nonzero(ratio >= least)
+
+
 def rarest(items: np.ndarray, weights: np.ndarray, least: float) -> np.ndarray:
     """The elements, rarest first, before which a text must share one with every text of similarity ``least`` or more.
 
@@ -124,11 +157,25 @@ def rarest(items: np.ndarray, weights: np.ndarray, least: float) -> np.ndarray:
     return items[order][left >= least * cells.sum() - 1e-6].astype(np.int64)
 
 
-def crowded_texts(members: DataFrame) -> DataFrame:
-    """(node, part) of the texts in buckets where some parts are still to be compared with the rest."""
-    groups = members.groupBy("bucket", "part").agg(F.max("was_hub").alias("done"))
-    crowded = groups.groupBy("bucket").agg(F.count("*").alias("parts"), F.count_if(~F.col("done")).alias("fresh"))
-    return members.join(crowded.where("parts > 1 and fresh > 0"), "bucket", "left_semi").select("node", "part").distinct()
+def block_pairs(members: DataFrame) -> DataFrame:
+    """``members`` (bucket, node, part) once per pair of blocks (low, high) to compare; ``block`` is the row's own one.
+
+    Together, the pairs of blocks hold every pair of texts in a bucket that are in different parts. Texts of the
+    largest part have blocks of their own, which are not compared with each other.
+    """
+    sizes = members.groupBy("bucket", "part").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    blocks = sizes.select(
+        "bucket",
+        F.col("main.part").alias("main"),
+        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("others"),
+        F.ceil(F.col("main.n") / BLOCK).alias("mains"),
+    )
+    in_main, drawn = F.col("part") == F.col("main"), F.xxhash64("node")
+    own = F.when(in_main, F.col("others") + F.pmod(drawn, "mains")).otherwise(F.pmod(drawn, "others"))
+    last = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    dealt = members.join(blocks, "bucket").withColumn("block", own).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return dealt.select(*members.columns, "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -168,6 +215,14 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     def rare(items: pd.Series) -> pd.Series:
         return items.map(lambda x: rarest(np.frombuffer(x, np.uint32), weights, least))
 
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        one, other = rows[rows["block"] == rows["low"]], rows[rows["block"] == rows["high"]]
+        if one.empty or other.empty:
+            return pd.DataFrame({"a": [], "b": []})
+        i, j = similar_pairs(list(one["items"]), list(other["items"]), weights, least)
+        links = pd.DataFrame({"a": one["part"].to_numpy()[i], "b": other["part"].to_numpy()[j]})
+        return links[links["a"] != links["b"]].drop_duplicates()
+
     own = F.when(F.length("text") > 0, F.unhex(F.sha2("text", 256)))
     texts = stored(docs.select("doc_id", own.alias("node"), signature("text").alias("s")).select("doc_id", "node", "s.*"), "signatures")
     bands = texts.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
@@ -175,58 +230,28 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
     ranks = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    members = members.join(ranks, "node").select(
-        "bucket", "node", "degree", F.col("node").alias("part"), F.lit(False).alias("was_hub"), F.lit(True).alias("joins")
-    )
-    parts = ranks.select("node", F.col("node").alias("part"))
-    items = texts.select("node", "items")
-    for turn in count():
-        hubs_each = HUBS << 2 * max(turn - 2, 0) if turn else 1
-        # Of the parts of a bucket that had no hub yet, the one with the best-connected text provides one, others at random.
-        groups = members.groupBy("bucket", "part").agg(
-            F.max("was_hub").alias("done"), F.max("joins").alias("joins"), F.max(F.struct("degree", "node", "part")).alias("top")
-        )
-        fresh = F.when(~F.col("done"), F.col("top"))
-        open_buckets = groups.groupBy("bucket").agg(
-            F.count("*").alias("parts"), F.count(fresh).alias("fresh"), F.max(fresh).alias("best"), F.max("joins").alias("open")
-        )
-        drawn = F.pmod(F.xxhash64("part", F.lit(turn)), F.lit(1 << 20)) * F.col("fresh") < (hubs_each - 1) * (1 << 20)
-        hubs = groups.where("not done").join(open_buckets.where("open and parts > 1"), "bucket").where((F.col("top") == F.col("best")) | drawn)
-        hubs = stored(hubs.select("bucket", F.col("top.node").alias("hub"), F.col("part").alias("hub_part")), "hubs")
-        members = stored(members.join(hubs.select("bucket").distinct(), "bucket", "left_semi"), "open-buckets")
-        pairs = members.join(hubs, "bucket").where("part != hub_part").select("node", "hub", "part", "hub_part").distinct()
-        items = stored(items.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "items")
-        compared = pairs.join(items.toDF("node", "x"), "node").join(items.toDF("hub", "y"), "hub")
-        alike = compared.where(similarity("x", "y") >= least)
-        links = stored(alike.select(F.col("part").alias("a"), F.col("hub_part").alias("b"), "hub").distinct(), "links")
-        if turn > 1 and links.isEmpty():
-            break
-        joined = components(links).toDF("part", "joined")
-        parts = stored(parts.join(joined, "part", "left").select("node", F.coalesce("joined", "part").alias("part")), "parts")
-        # After the second turn, a bucket goes on while its own hubs find something.
-        found = links.select("hub", F.lit(True).alias("found")).distinct()
-        asked = hubs.join(found, "hub", "left").select("bucket", F.col("hub").alias("node"), (F.col("found").isNotNull() | F.lit(turn == 0)).alias("now"))
-        members = members.join(joined, "part", "left").join(asked, ["bucket", "node"], "left").select(
-            "bucket",
-            "node",
-            "degree",
-            F.coalesce("joined", "part").alias("part"),
-            (F.col("was_hub") | F.col("now").isNotNull()).alias("was_hub"),
-            F.coalesce("now", F.lit(False)).alias("joins"),
-        )
-        if turn == 1:
-            # Among texts around one passage, the shortest is the most similar to all others, so it comes first.
-            keys = crowded_texts(members).join(items, "node").select(
-                "node", "part", (-F.octet_length("items")).cast("long").alias("degree"), F.explode(rare("items")).alias("bucket")
-            )
-            keys = stored(keys, "rare-shingles")
-            apart = keys.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-            members = keys.join(apart, "bucket", "left_semi").select(
-                "bucket", "node", "degree", "part", F.lit(False).alias("was_hub"), F.lit(True).alias("joins")
-            )
-            members = stored(members, "rare-buckets")
+    items = stored(texts.select("node", "items").join(ranks, "node", "left_semi").dropDuplicates(["node"]), "items")
+
+    hubs = members.join(ranks, "node").groupBy("bucket").agg(F.max(F.struct("degree", "node"))["node"].alias("hub"))
+    members = stored(members.join(hubs, "bucket").where("node != hub").select("bucket", "node", "hub"), "hubs")
+    pairs = members.select("node", "hub").distinct()
+    compared = pairs.join(items.toDF("node", "x"), "node").join(items.toDF("hub", "y"), "hub")
+    parts = components(compared.where(similarity("x", "y") >= least).select(F.col("node").alias("a"), F.col("hub").alias("b")))
+
+    # A hub has been compared with its whole bucket; among the other texts, only those of different parts can still gain a link.
+    members = members.join(parts, "node", "left").select("bucket", "node", F.coalesce("part", "node").alias("part"))
+    apart = members.groupBy("bucket").agg(F.min("part").alias("first"), F.max("part").alias("last"), F.count("*").alias("size"))
+    members = stored(members.join(apart.where("first != last").select("bucket", "size"), "bucket"), "open-buckets")
+    crowded = members.where(F.col("size") > CROWDED).select("node", "part").distinct().join(items, "node")
+    dealt = crowded.select(F.explode(rare("items")).alias("bucket"), "node", "part")
+    members = stored(members.where(F.col("size") <= CROWDED).select("bucket", "node", "part").union(dealt), "groups")
+    # The number of tasks is fixed: the rows are few, but each takes long.
+    tasks, keys = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["bucket", "low", "high"]
+    blocks = block_pairs(members).join(items, "node").repartition(tasks, *keys).groupBy(*keys)
+    joined = components(blocks.applyInPandas(compare, "a binary, b binary")).toDF("part", "joined")
 
     classed = texts.select("doc_id", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    classed = classed.join(joined, "part", "left").select("doc_id", F.coalesce("joined", "part").alias("part"), "node")
     classes = classed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return classed.join(classes, "part", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size")
