@@ -259,9 +259,15 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each class of near duplicates."""
-    copies = near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each class of near duplicates, that with the smallest doc_id; null comes last.
+
+    Rows are told apart by a number of their own (``_row``), so a doc_id may be null or occur several times.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def run_document_classes(spark: SparkSession, folder: str) -> DataFrame:
