@@ -56,3 +56,17 @@ def test_groups_joined_by_one_pair(spark):
                 edit = "same" if place == 5 else words(rng, 1)[0]
                 texts.append(" ".join([*version[:place], edit, *version[place + 1 :]]))
     assert_whole(spark, texts)
+
+
+def test_texts_around_one_common_passage(spark):
+    rng = np.random.default_rng(8)
+    common, passages = words(rng, 224), [words(rng, 14) for _ in range(40)]
+    chosen: list[set[int]] = []
+    while len(chosen) < 700:
+        new = set(rng.choice(40, 4, replace=False).tolist())
+        if all(len(new & old) < 3 for old in chosen):
+            chosen.append(new)
+    # A few texts get a similar one: three of their four passages are the same.
+    for old in chosen[:10]:
+        chosen.append({*sorted(old)[:3], int(rng.choice(sorted(set(range(40)) - old)))})
+    assert_whole(spark, [" ".join(common + [w for i in sorted(c) for w in passages[i]]) for c in chosen])
