@@ -69,29 +69,31 @@ def current_table(spark: SparkSession, table_path: str, where: F.Column | None =
     return cur.select(*OBSERVATION_COLUMNS)
 
 
-def _stream_reader(spark: SparkSession, schema, files_per_trigger: int | None, file_glob: str | None):
+def _stream_files(spark: SparkSession, schema, path: str, files_per_trigger: int | None, file_glob: str | None) -> DataFrame:
+    """A stream of the Parquet files in folder ``path``. Streams watch folders, so a single file is found by its name
+    among those of the folder it lies in."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isFile():
+        path, file_glob = location.getParent().toString(), location.getName()
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    return reader
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def report_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
                   file_glob: str | None = None) -> DataFrame:
-    """Raw reports read as a stream from the Parquet files of a folder (optionally those matching
-    ``file_glob``), with the explicit schema; new files are picked up as they land."""
-    reader = _stream_reader(spark, OCCUPANCY_SCHEMA, files_per_trigger, file_glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    """Raw reports read as a stream, with the explicit schema, from the Parquet files of a folder (optionally those
+    matching ``file_glob``) or from a single file; new files are picked up as they land."""
+    return _stream_files(spark, OCCUPANCY_SCHEMA, path, files_per_trigger, file_glob)
 
 
 def signal_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
                   file_glob: str | None = None) -> DataFrame:
-    reader = _stream_reader(spark, SEARCH_SCHEMA, files_per_trigger, file_glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    """Raw search-interest exports, read like :func:`report_stream`."""
+    return _stream_files(spark, SEARCH_SCHEMA, path, files_per_trigger, file_glob)
 
 
 def start_occupancy_stream(spark: SparkSession, source_path: str, table_path: str, quarantine_path: str,
