@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,7 +29,9 @@ WINDOW = 4096
 # Lengths are planned in steps of so many tokens, rounded up.
 STEP = 16
 END_ID = 2
-CACHED_WORDS = 1_000_000
+# Memory for known words in each Python worker, and what one of them takes besides its characters and ids.
+CACHE_BYTES = 64 << 20
+WORD_BYTES = 170
 
 
 class WordIds(dict):
@@ -36,33 +39,51 @@ class WordIds(dict):
 
     For tokenizers that normalise to lower case and canonical composition, split letters from other characters and
     never join words across blanks. Plain words go straight to the tokenizer's merge model; everything else
-    takes its whole way. Up to ``CACHED_WORDS`` words are kept at a time.
+    takes its whole way. Words are kept in two halves of ``CACHE_BYTES``: when one is full, the words that were not
+    asked for since the last time are forgotten.
     """
 
     # Byte-level models write each byte as one character: itself if printable, else the next one from U+0100 on.
     HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
     AS_BYTES = {b: 256 + i for i, b in enumerate(HIDDEN)}
+    # Characters that are never part of a word with letters before them.
+    MARKS = ".,;:!?#*%&$"
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.older: dict[str, bytes] = {}
+        self.size = 0
 
     def __missing__(self, word: str) -> bytes:
-        stem, small = word.rstrip(".,"), word.lower()
-        if stem != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]
-        elif small.isalpha() and "\u03a3" not in word and is_normalized("NFC", word):  # capital sigma has two small forms
-            tokens = self.tokenizer.model.tokenize(small.encode().decode("latin-1").translate(self.AS_BYTES))
-            ids = np.array([token.id for token in tokens], "<u4").tobytes()
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
+        stem = word.rstrip(self.MARKS)
+        # Some letters become two characters in lower case, the second of which the tokenizer joins with what follows.
+        if stem != word and stem.lower()[-1:].isalpha():
+            return self[stem] + self[word[len(stem) :]]
+        small = word.lower()
+        if small != word and small.isascii():
+            return self[small]
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.look_up(word, small)
+        size = WORD_BYTES + 2 * len(word) + len(ids)
+        if self.size + size > CACHE_BYTES // 2:
+            self.older, self.size = dict(self), 0
+            self.clear()
+        if size <= CACHE_BYTES // 1000:
+            self[word] = ids
+            self.size += size
         return ids
 
+    def look_up(self, word: str, small: str) -> bytes:
+        if small.isalpha() and "\u03a3" not in word and is_normalized("NFC", word):  # capital sigma has two small forms
+            if not small.isascii():
+                small = small.encode().decode("latin-1").translate(self.AS_BYTES)
+            return array("I", [token.id for token in self.tokenizer.model.tokenize(small)]).tobytes()
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text."""
-        if len(self) > CACHED_WORDS:
-            self.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
@@ -156,10 +177,16 @@ def plan_windows(counts: dict[int, int], units: int) -> list[tuple[dict[int, int
 
 
 def pack(pieces: DataFrame, window: int = WINDOW, step: int = STEP) -> DataFrame:
-    """``pieces`` (any columns and ``length``) with ``sequence_id`` and ``offset``, their place in a window."""
+    """``pieces`` with ``sequence_id`` and ``offset``, their place in a window.
+
+    Pieces may have any columns besides ``length``; those named ``sequence_id`` and ``offset`` are replaced. Without
+    pieces, the result is empty.
+    """
     spark = pieces.sparkSession
-    pieces = numbered(pieces.withColumn("units", F.ceil(F.col("length") / step).cast("int")), "units", "number")
-    counts = {row["units"]: row["count"] for row in pieces.groupBy("units").count().collect()}
+    pieces = pieces.drop("sequence_id", "offset")
+    columns = pieces.columns
+    pieces = numbered(pieces.withColumn("_units", F.ceil(F.col("length") / step).cast("int")), "_units", "_number")
+    counts = {row["_units"]: row["count"] for row in pieces.groupBy("_units").count().collect()}
     places, used, sequences = [], Counter(), 0
     for pattern, repeats in plan_windows(counts, -(-window // step)):
         slot = 0
@@ -169,20 +196,16 @@ def pack(pieces: DataFrame, window: int = WINDOW, step: int = STEP) -> DataFrame
             slot += each
         sequences += repeats
     plan = spark.createDataFrame(
-        places, "units int, first long, stop long, each long, sequence long, slot long"
+        places, "_length int, _first long, _stop long, _each long, _sequence long, _slot long"
     )  # a few rows per length, whatever the number of pieces
-    at = F.col("number") - F.col("first")
-    inside = (F.col("number") >= F.col("first")) & (F.col("number") < F.col("stop"))
-    placed = pieces.withColumnRenamed("units", "piece_units").join(
-        F.broadcast(plan), (F.col("piece_units") == F.col("units")) & inside
-    )
-    before = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        placed.withColumn("sequence_id", F.col("sequence") + F.floor(at / F.col("each")))
-        .withColumn("place", F.col("slot") + at % F.col("each"))
-        .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-        .drop("piece_units", "units", "number", "first", "stop", "each", "sequence", "slot", "place")
+    at = F.col("_number") - F.col("_first")
+    inside = (F.col("_number") >= F.col("_first")) & (F.col("_number") < F.col("_stop"))
+    placed = pieces.join(F.broadcast(plan), (F.col("_units") == F.col("_length")) & inside)
+    before = Window.partitionBy("sequence_id").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.select(
+        *columns, (F.col("_sequence") + F.floor(at / F.col("_each"))).alias("sequence_id"), (F.col("_slot") + at % F.col("_each")).alias("_place")
     )
+    return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).drop("_place")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
