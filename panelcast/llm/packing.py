@@ -70,7 +70,7 @@ class WordIds(dict):
         if self.size + size > CACHE_BYTES // 2:
             self.older, self.size = dict(self), 0
             self.clear()
-        if size <= CACHE_BYTES // 1000:
+        if size <= CACHE_BYTES // 100:
             self[word] = ids
             self.size += size
         return ids
