@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import screening
+from panelcast.operators import partial, screening
+from panelcast.operators.features import feature_panel
 from panelcast.plans.workflow import Workflow
 
 
@@ -130,3 +131,14 @@ def run_signal_lag_stability(spark: SparkSession, folder: str) -> DataFrame:
 
     wf = Workflow(spark, folder, name="signal_lag_stability")
     return screening.fold_lag_ranks(wf.observations, wf.axis, wf.signals, walk_forward_folds(wf.feature_table))
+
+
+def run_partial_lag_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Which signals lead occupancy beyond what season, hotel and past occupancy explain: the plain and the partial
+    correlation of every (signal, lag), ranked by the partial one. A signal that only follows the season drops out here."""
+    wf = Workflow(spark, folder, name="partial_lag_screen")
+    rows = wf.materialize(feature_panel(wf.observations, wf.axis, wf.signals, []).drop("signal_lags"), "controls")
+    rows = rows.where("occupancy_lag_28 is not null")
+    sweep = screening.lag_sweep(rows.withColumnRenamed("date", "stay_date"), wf.signals, axis=wf.axis)
+    partial_r = partial.partial_correlations(rows, wf.axis, wf.signals)
+    return wf.materialize(partial.rank_partial(sweep, partial_r), "partial_lag_screen")
