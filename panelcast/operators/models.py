@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor, Regressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,8 +97,8 @@ def _memory_mb(text: str) -> float:
     return float(text) / (1024 * 1024)
 
 
-def forest_task_memory_mb(spark, share: float = 0.3, cap: int = 256, floor: int = 16) -> int:
-    """Split-statistics budget per task: a share of one task's slice of executor memory, capped.
+def forest_task_memory_mb(spark, share: float = 0.3, cap: int = 64, floor: int = 16) -> int:
+    """Split-statistics budget per task: a share of one task's slice of executor memory, capped, as more is no faster.
 
     Every concurrently running task holds its own statistics array of up to this size, so the budget
     follows the configured executor memory and cores (the driver's in local mode).
@@ -134,6 +134,12 @@ def fit_forest(train: DataFrame, label: str = "occupancy_rate", trees: int = 400
     return rf.fit(stable_order(train))
 
 
+def fit_regressor(regressor: Regressor, train: DataFrame, label: str = "occupancy_rate"):
+    """Any pyspark.ml regressor, fitted on the vector column ``features`` with rows in the same order on every run."""
+    columns = {regressor.featuresCol: "features", regressor.labelCol: label, regressor.predictionCol: "prediction"}
+    return regressor.fit(stable_order(train), columns)
+
+
 def importances(model, names: list[str]) -> list[tuple[str, float]]:
     """(input name, impurity importance) pairs, largest first; the values sum to 1."""
     vec = model.featureImportances.toArray()

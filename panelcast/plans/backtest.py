@@ -11,7 +11,8 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import Regressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.stats import regression_metric_aggs
@@ -35,9 +36,15 @@ KEYS = ["hotel_id", "date", "occupancy_rate"]
 
 @dataclass
 class ModelSettings:
-    """Model list and hyper-parameters of a backtest."""
+    """Models, rules and hyper-parameters of a backtest.
+
+    ``models`` names what is fitted: Ridge, RandomForest, or any label in ``regressors``, which holds pyspark.ml
+    regressors of the user's own. ``rules`` maps the label of a naive rule to the column that is its prediction.
+    """
 
     models: tuple[str, ...] = (RIDGE, FOREST)
+    regressors: dict[str, Regressor] = field(default_factory=dict)
+    rules: dict[str, str | Column] = field(default_factory=lambda: {PERSISTENCE: "occupancy_lag_1", SEASONAL: "occupancy_lag_7"})
     alpha: float = 1.0
     trees: int = 400
     min_leaf: int = 3
@@ -77,21 +84,25 @@ def fit_grid(train: DataFrame, test: DataFrame, sets: dict[str, list[str]], sett
                 model = models.fit_hotel_ridge(train, prep, label, settings.alpha)
             elif model_name == FOREST:
                 model = models.fit_forest(tr, label, settings.trees, settings.min_leaf, settings.seed, settings.max_depth)
+            elif model_name in settings.regressors:
+                model = models.fit_regressor(settings.regressors[model_name], tr, label)
+            else:
+                raise ValueError(f"unknown model {model_name}; name it in regressors")
+            if hasattr(model, "featureImportances"):
                 for feat, imp in models.importances(model, prep.slot_names()):
                     out.importances.append((fold, name, model_name, feat, imp))
-            else:
-                raise ValueError(f"unknown model {model_name}")
             pred = model.transform(test if model_name == RIDGE else te).select(*KEYS, *carry, "prediction")
             out.predictions.append(_with_labels(pred, name, model_name, fold))
             out.train_rows.append((fold, name, model_name, n_train))
     return out
 
 
-def rule_predictions(test: DataFrame, fold=None) -> list[DataFrame]:
-    """Persistence (previous observed row) and seasonal naive (seven observed rows earlier) forecasts."""
-    pers = test.select(*KEYS, F.col("occupancy_lag_1").alias("prediction"))
-    seas = test.select(*KEYS, F.col("occupancy_lag_7").alias("prediction"))
-    return [_with_labels(pers, PERSISTENCE, RULE, fold), _with_labels(seas, SEASONAL, RULE, fold)]
+def rule_predictions(test: DataFrame, fold=None, rules: dict[str, str | Column] | None = None) -> list[DataFrame]:
+    """Forecasts of naive rules, by default persistence (previous observed row) and seasonal naive (seven observed rows
+    earlier)."""
+    rules = ModelSettings().rules if rules is None else rules
+    columns = {name: F.col(rule) if isinstance(rule, str) else rule for name, rule in rules.items()}
+    return [_with_labels(test.select(*KEYS, c.alias("prediction")), name, RULE, fold) for name, c in columns.items()]
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -129,10 +140,13 @@ class Backtest:
 
     def _fit(self, kind: str, fold, train: DataFrame, test: DataFrame, dataset: str, settings: ModelSettings,
              suffix: str = "") -> RunOutput:
-        """Fit one feature set's models, reusing an earlier fit on the same rows, split and models."""
+        """Fit one feature set's models, or read what an earlier fit on the same rows, split and models has written."""
         key = (kind, fold, dataset, settings.models, settings.trees, settings.max_depth)
         if key not in self._fits:
-            self._fits[key] = fit_grid(train, test, {dataset: self.wf.feature_sets()[dataset]}, settings, fold=fold)
+            name = "fits/" + "-".join([kind, str(fold), dataset, *settings.models, str(settings.trees), str(settings.max_depth)])
+            self._fits[key] = self._stored_fit(
+                name, lambda: fit_grid(train, test, {dataset: self.wf.feature_sets()[dataset]}, settings, fold=fold)
+            )
         r = self._fits[key]
         if not suffix:
             return r
@@ -142,6 +156,21 @@ class Backtest:
             [(f, d + suffix, m, n) for f, d, m, n in r.train_rows],
         )
 
+    def _stored_fit(self, name: str, fit) -> RunOutput:
+        """What ``fit`` returns, written below ``name``; a resumed run reads it and fits nothing. Row counts are written
+        last, so they mark a finished fit."""
+        wf = self.wf
+        parts = {part: wf.finished(f"{name}/{part}") for part in ("predictions", "importances", "train_rows")}
+        if parts["train_rows"] is None:
+            r = fit()
+            parts = {
+                "predictions": wf.write(union_all(r.predictions), f"{name}/predictions"),
+                "importances": wf.write(importances_frame(self.spark, r.importances), f"{name}/importances"),
+                "train_rows": wf.write(train_rows_frame(self.spark, r.train_rows, with_fold=True), f"{name}/train_rows"),
+            }
+            return RunOutput([parts["predictions"]], r.importances, r.train_rows)
+        return RunOutput([parts["predictions"]], *([tuple(row) for row in parts[p].collect()] for p in ("importances", "train_rows")))
+
     @staticmethod
     def _add(out: RunOutput, r: RunOutput) -> None:
         out.predictions += r.predictions
@@ -184,13 +213,15 @@ class Backtest:
             self._add(r, self._fit(kind, None, train, test, dataset, self._settings(models_)))
         if with_rules:
             n_train = train.count()
-            r.predictions += rule_predictions(test)
-            r.train_rows += [(None, PERSISTENCE, RULE, n_train), (None, SEASONAL, RULE, n_train)]
+            r.predictions += rule_predictions(test, rules=self.settings.rules)
+            r.train_rows += [(None, rule, RULE, n_train) for rule in self.settings.rules]
         return self._finish(r, name, folds=False)
 
     def walk_forward(self, table: DataFrame | None = None, with_rules: bool = False, suffix: str = "_walk_forward",
-                     models_: tuple[str, ...] | None = None, name: str = "walk_forward"):
-        """Refit preprocessing and models on each expanding fold's train rows and score its test rows."""
+                     models_: tuple[str, ...] | None = None, name: str = "walk_forward",
+                     datasets: tuple[str, ...] | None = None):
+        """Refit preprocessing and models on each expanding fold's train rows and score its test rows, for all feature
+        sets or those named in ``datasets``."""
         kind = self._rows_kind(table)
         table = self.modelling_frame(self.wf.feature_table if table is None else table)
         folds = splits.walk_forward_folds(table)
@@ -198,7 +229,7 @@ class Backtest:
         settings = self._settings(models_)
         tasks = [
             (f.fold, splits.fold_rows(table, f, "train"), splits.fold_rows(table, f, "test"), dataset)
-            for f in folds for dataset in self.wf.feature_sets()
+            for f in folds for dataset in datasets or self.wf.feature_sets()
         ]
         with ThreadPoolExecutor(max_workers=max(1, settings.parallel_fits)) as pool:
             fits = list(pool.map(lambda t: self._fit(kind, t[0], t[1], t[2], t[3], settings, suffix), tasks))
@@ -208,8 +239,8 @@ class Backtest:
             train, test = splits.fold_rows(table, f, "train"), splits.fold_rows(table, f, "test")
             if with_rules:
                 n_train = train.count()
-                out.predictions += rule_predictions(test, f.fold)
-                out.train_rows += [(f.fold, PERSISTENCE, RULE, n_train), (f.fold, SEASONAL, RULE, n_train)]
+                out.predictions += rule_predictions(test, f.fold, settings.rules)
+                out.train_rows += [(f.fold, rule, RULE, n_train) for rule in settings.rules]
         return self._finish(out, name, folds=True)
 
     def normalized_target(self, models_: tuple[str, ...] | None = None):

@@ -16,6 +16,7 @@ from panelcast.plans.backtest import (
     fold_selection_uplift, market_uplift, rule_predictions, union_all, uplift,
 )
 from panelcast.plans.workflow import Workflow
+from panelcast.sources import is_finished
 
 RULE_LABELS = [f"{PERSISTENCE}_{RULE}", f"{SEASONAL}_{RULE}"]
 
@@ -374,14 +375,6 @@ def run_feature_ablation(spark: SparkSession, folder: str, sizes=(0, 3, 5, 8), t
 STAGES = ("holdout", "same_window", "walk_forward", "same_window_benchmark", "walk_forward_benchmark")
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """True when a finished write left its _SUCCESS marker at ``path`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
-
-
 def _stage_results(bt: Backtest, stage: str) -> DataFrame:
     """(dataset, model, RMSE) of one stage; walk-forward stages report the mean of fold RMSEs."""
     wf = bt.wf
@@ -401,12 +394,13 @@ def _stage_results(bt: Backtest, stage: str) -> DataFrame:
 
 def stage_scoreboard(spark: SparkSession, folder: str, out: str, settings: ModelSettings | None = None) -> DataFrame:
     """Run every modelling stage in order, writing each stage's results under ``out``; a rerun resumes at
-    the first stage without written results. Returns per stage the best baseline, augmented and naive RMSE."""
-    wf = Workflow(spark, folder, workspace=f"{out}/work")
+    the first stage without written results and reads the tables and fits that were finished for it. Returns per
+    stage the best baseline, augmented and naive RMSE."""
+    wf = Workflow(spark, folder, workspace=f"{out}/work", resume=True)
     bt = Backtest(wf, settings)
     for stage in STAGES:
         path = f"{out}/stages/{stage}"
-        if not _committed(spark, path):
+        if not is_finished(spark, path):
             _stage_results(bt, stage).withColumn("stage", F.lit(stage)).write.mode("overwrite").parquet(path)
     stages = spark.read.parquet(*[f"{out}/stages/{s}" for s in STAGES])
     best = stages.groupBy("stage").agg(

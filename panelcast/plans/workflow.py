@@ -3,7 +3,8 @@
 A ``Workflow`` reads the source tables from a folder and builds each intermediate (observations, signals,
 panel, lag sweep, feature table, ...) at most once, writing it as a Parquet table below the run's workspace
 folder and reading it back. The write cuts lineage, so a lost executor re-reads a finished table instead of
-recomputing the chain, and later stages of the same run reuse it.
+recomputing the chain, and later stages of the same run reuse it. A run with a workspace of its own can be resumed:
+it then reads every table that an earlier run has finished there.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import ingest, panel, screening
 from panelcast.session import new_workspace
 from panelcast.sources import (
+    is_finished,
     read_hotels,
     read_markets,
     read_occupancy_reports,
@@ -26,16 +28,23 @@ from panelcast.sources import (
 
 
 class Workflow:
-    def __init__(self, spark: SparkSession, folder: str, workspace: str | None = None, name: str = "run"):
+    def __init__(self, spark: SparkSession, folder: str, workspace: str | None = None, name: str = "run", resume: bool = False):
         self.spark = spark
         self.folder = folder
+        self.resume = resume
         self.workspace = workspace or new_workspace(spark, name)
 
     # -- storage -----------------------------------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.workspace}/{name}"
 
-    def materialize(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def finished(self, name: str) -> DataFrame | None:
+        """Table ``name`` if this run resumes an earlier one that finished writing it, else None."""
+        if self.resume and is_finished(self.spark, self.path(name)):
+            return self.spark.read.parquet(self.path(name))
+        return None
+
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` of this run and return the table read back.
 
         The schema is known from ``df``, so the read skips footer inference (a Spark job per table);
@@ -46,6 +55,11 @@ class Workflow:
             return self.spark.read.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def materialize(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Table ``name`` of this run: read if it is finished, else written from ``df``."""
+        found = self.finished(name)
+        return self.write(df, name, partition_by) if found is None else found
+
     # -- sources -------------------------------------------------------------------------------------
     @cached_property
     def reports(self) -> DataFrame:

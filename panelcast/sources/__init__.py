@@ -11,4 +11,4 @@ from panelcast.sources.tables import (
     read_search_interest,
     table_path,
 )
-from panelcast.sources.sinks import read_table, write_table
+from panelcast.sources.sinks import is_finished, read_table, write_table
