@@ -1,14 +1,15 @@
 """Benchmark decontamination: find passages of test items in documents with one Aho-Corasick automaton.
 
 Both sides are normalised the same way: ASCII letters in lower case, words of ASCII letters, digits and all
-non-ASCII characters, one space between words. The automaton holds every window of consecutive item words; one
-scan of a document finds all of them, and word positions lead back to offsets in the original text.
+non-ASCII characters, one space between words. The automaton finds every window of consecutive item words; one
+scan of a document does for all of them, and word positions lead back to offsets in the original text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -30,39 +31,69 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().translate(SEPARATE).split()
 
 
-def build_automaton(items: list[tuple[str, str]], window: int) -> ahocorasick.Automaton | None:
-    """Automaton over the windows of ``(item_id, text)`` pairs; each window knows its length and its items.
+class Passages:
+    """Automaton that finds the windows of ``(item_id, text)`` pairs in texts.
 
-    An item with fewer words than ``window`` is one window; an item without words has none.
+    It holds blocks of half a window laid end to end, since every window contains one of them whole; so it takes a tenth
+    of the room of all windows. From a block found, the match is followed word by word to both sides. An item with
+    fewer words than ``window`` is one window; an item without words has none.
     """
-    found: dict[bytes, tuple[int, set[str]]] = {}
-    for item, text in items:
-        words = words_of(text)
-        for i in range(max(len(words) - window, 0) + 1 if words else 0):
-            part = words[i : i + window]
-            found.setdefault(b" " + b" ".join(part) + b" ", (len(part), set()))[1].add(item)
-    automaton = ahocorasick.Automaton()
-    for key, value in found.items():
-        automaton.add_word(key.decode("latin-1"), value)
-    if found:
-        automaton.make_automaton()
-    return automaton if found else None
-
-
-def scan(text: str | None, automaton: ahocorasick.Automaton | None) -> tuple[int, int, list[str], list[int]]:
+
+    def __init__(self, items: tuple[tuple[str, str], ...], window: int):
+        self.window = window
+        self.items = [(item, words) for item, text in items if (words := words_of(text))]
+        blocks: dict[bytes, tuple[int, list[tuple[int, int]]]] = {}
+        for number, (_, words) in enumerate(self.items):
+            size = (window + 1) // 2 if len(words) >= window else len(words)
+            for at in range(0, len(words) - size + 1, size):
+                part = words[at : at + size]
+                blocks.setdefault(b" " + b" ".join(part) + b" ", (size, []))[1].append((number, at))
+        self.automaton = ahocorasick.Automaton()
+        for key, value in blocks.items():
+            self.automaton.add_word(key.decode("latin-1"), value)
+        if blocks:
+            self.automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> list[tuple[int, int, str]]:
+        """Runs of ``words`` (start, stop) that an item shares and that hold a window, with the item."""
+        line = b" " + b" ".join(words) + b" "
+        found = list(self.automaton.iter(line.decode("latin-1"))) if self.items and words else []
+        if not found:
+            return []
+        spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+        runs, known = [], {}
+        for stop, (size, places) in zip(np.searchsorted(spaces, [end for end, _ in found]).tolist(), (v for _, v in found), strict=True):
+            for number, at in places:
+                item, text = self.items[number]
+                shift = stop - size - at
+                if known.get((number, shift), 0) >= stop:
+                    continue  # part of a run that was followed before
+                first, last = stop - size, stop
+                while first > max(shift, 0) and words[first - 1] == text[first - 1 - shift]:
+                    first -= 1
+                while last < min(len(words), shift + len(text)) and words[last] == text[last - shift]:
+                    last += 1
+                known[number, shift] = last
+                if last - first >= min(self.window, len(text)):
+                    runs.append((first, last, item))
+        return runs
+
+
+@lru_cache(maxsize=1)
+def passages(items: tuple[tuple[str, str], ...], window: int) -> Passages:
+    """The automaton of this Python worker, which serves many tasks."""
+    return Passages(items, window)
+
+
+def scan(text: str | None, known: Passages) -> tuple[int, int, list[str], list[int]]:
     """Word count, hit words, ids of the items found, and hit passages as a flat list of start and end offsets."""
     words = words_of(text)
-    if not words or automaton is None:
-        return len(words), 0, [], []
-    line = b" " + b" ".join(words) + b" "
-    found = list(automaton.iter(line.decode("latin-1")))
+    found = known.find(words)
     if not found:
         return len(words), 0, [], []
-    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-    stops = np.searchsorted(spaces, [end for end, _ in found])
     cover = np.zeros(len(words) + 1, np.int64)
-    np.add.at(cover, stops - [n for _, (n, _) in found], 1)
-    np.add.at(cover, stops, -1)
+    np.add.at(cover, [first for first, _, _ in found], 1)
+    np.add.at(cover, [last for _, last, _ in found], -1)
     hit = np.cumsum(cover[:-1]) > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
     data = text.encode()
@@ -70,19 +101,19 @@ def scan(text: str | None, automaton: ahocorasick.Automaton | None) -> tuple[int
     at = [places[i][0] if k % 2 == 0 else places[i - 1][1] for k, i in enumerate(edges)]
     starts = np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)  # characters up to each byte
     spans = [int(starts[b] - 1) if k % 2 == 0 else int(starts[b - 1]) for k, b in enumerate(at)]
-    return len(words), int(hit.sum()), sorted(set().union(*(items for _, (_, items) in found))), spans
+    return len(words), int(hit.sum()), sorted({item for _, _, item in found}), spans
 
 
-def _scanner(items: list[tuple[str, str]], window: int) -> Callable[[Iterator[pd.Series]], Iterator[pd.DataFrame]]:
+def _scanner(items: tuple[tuple[str, str], ...], window: int) -> Callable[[Iterator[pd.Series]], Iterator[pd.DataFrame]]:
     def scan_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        automaton = build_automaton(items, window)
+        known = passages(items, window)
         for texts in batches:
-            yield pd.DataFrame([scan(t, automaton) for t in texts], columns=["n_words", "n_hit", "items", "spans"])
+            yield pd.DataFrame([scan(t, known) for t in texts], columns=["n_words", "n_hit", "items", "spans"])
 
     return scan_batches
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_items_mb: int = 64) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_items_mb: int = 8) -> DataFrame:
     """``docs`` with a struct ``contamination``: n_words, n_hit, items (sorted ids) and spans.
 
     ``benchmark`` (item_id, text) is sent to every task, so it must stay below ``max_items_mb`` of text: beyond
@@ -93,17 +124,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > max_items_mb << 20:
         raise ValueError(f"the benchmark holds {size >> 20} MB of text, more than {max_items_mb}; scan it in parts")
-    items = [
-        (row[0], row[1])
-        for row in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").distinct().collect()
-    ]
+    rows = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").distinct().collect()
+    items = tuple(sorted((row[0], row[1] or "") for row in rows))
     scanned = F.pandas_udf(_scanner(items, window), RESULT)
     return docs.withColumn("contamination", scanned("text"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a passage of a benchmark item."""
-    return find_contamination(docs, benchmark).where("contamination.n_hit = 0").select(docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """``docs`` without those that hold a passage of a benchmark item.
+
+    Items of fewer than ``min_words`` words are too common to tell a leak from chance and are left aside.
+    """
+    words = F.size(F.expr(r"regexp_extract_all(lower(text), '[0-9a-z\\x80-\\x{10ffff}]+', 0)"))
+    return find_contamination(docs, benchmark.where(words >= min_words)).where("contamination.n_hit = 0").select(docs.columns)
 
 
 def run_document_contamination(spark: SparkSession, folder: str) -> DataFrame:

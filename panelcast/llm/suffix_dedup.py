@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.suffix_array import RollingHash, repeated
-from panelcast.llm.tables import read_table, stored
+from panelcast.llm.tables import join_counted, read_table, stored
 
 LENGTH = 400
 GRAM = 32
@@ -141,14 +141,17 @@ def search_shards(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Byte ranges (row, start, stop) of ``texts`` (row, text) covered by a ``length``-byte string that repeats."""
+    """Byte ranges of ``texts`` (row, text) covered by a ``length``-byte string that repeats: row, spans (start, stop).
+
+    Texts without such a string have no row. Ranges may overlap.
+    """
     cells = stored(find_cells(texts, length), "cells")
     groups = cells.groupBy("core").agg(
         F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most")
     )
-    groups = groups.where("n > 1").select("core", (F.col("least") != F.col("most")).alias("mixed"))
-    shared = cells.join(groups, "core").withColumn("cell", F.xxhash64("core", "whole"))
-    shared = stored(shared.drop("whole"), "shared-cells")
+    groups = stored(groups.where("n > 1").select("core", "n", (F.col("least") != F.col("most")).alias("mixed")), "cores")
+    shared = join_counted(cells, groups, "core").withColumn("cell", F.xxhash64("core", "whole"))
+    shared = stored(shared.drop("whole", "n"), "shared-cells")
 
     kinds = shared.where("mixed").groupBy("cell").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "first", "last", "distance", "core")).alias("one")
@@ -168,24 +171,28 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         pieces = stored(refine(pieces.join(crowded, "core"), width, length), "pieces")
     # Cells of one place are single strings: those left have an equal one.
     single = pieces.select("cell", F.col("at").alias("first"), F.col("at").alias("last"))
-    runs = search_shards(ready, length).union(single)
+    # One row per cell with all of its runs, which are fewer than it has places.
+    runs = search_shards(ready, length).union(single).groupBy("cell").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+
+    def span(first: Column, last: Column) -> Column:
+        return F.struct((F.col("first") + first).alias("start"), (F.col("first") + last + length).alias("stop"))
 
-    at = shared.select("row", "cell", F.col("first").alias("base")).join(runs, "cell")
-    spans = at.select("row", (F.col("base") + F.col("first")).alias("start"), (F.col("base") + F.col("last") + length).alias("stop"))
-    whole = shared.where("not mixed").select("row", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
-    return spans.union(whole)
+    partly = shared.where("mixed").join(runs, "cell").select("row", F.transform("runs", lambda run: span(run["first"], run["last"])).alias("spans"))
+    whole = shared.where("not mixed").select("row", F.array(span(F.lit(0), F.col("last") - F.col("first"))).alias("spans"))
+    return partly.union(whole).groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` with ``kept`` (the bytes left of the text), ``n_bytes``, ``n_removed`` and ``n_spans``.
+    """``docs`` with ``kept`` (the bytes left of the text), ``n_bytes``, ``n_removed`` and ``n_spans``, replacing columns of these names.
 
     Every byte goes that lies in a ``length``-byte string of the UTF-8 texts which also starts elsewhere, in the same
     text or another; each text is judged as it was. Null and short texts lose nothing. ``doc_id`` tells rows apart;
     rows that repeat it with the same text are copies, and rows without one are told apart by their text.
     """
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
     row = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     spans = repeated_spans(docs.select(row.alias("row"), "text").where(F.octet_length("text") >= length), length)
-    spans = spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
+    spans = spans.withColumnRenamed("spans", "_spans")
 
     @F.pandas_udf("struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>")
     def cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:

@@ -35,3 +35,16 @@ def numbered(df: DataFrame, group: str, name: str) -> DataFrame:
     starts = starts.select("_part", group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
     numbers = kept.withColumn("_place", F.row_number().over(in_part) - 1).join(starts, ["_part", group])
     return numbers.withColumn(name, F.col("_start") + F.col("_place")).select(*df.columns, name)
+
+
+def join_counted(rows: DataFrame, groups: DataFrame, key: str, n: str = "n", share: float = 0.001) -> DataFrame:
+    """``rows`` joined with ``groups``, which has one row per ``key`` and ``n``, the number of rows that have it.
+
+    A key with more than ``share`` of all rows is joined by broadcast, where its rows lie: there are at most 1 / ``share``
+    such keys. So no key, however frequent, sends its rows to one task. Both tables are read twice and should be stored.
+    """
+    total = groups.agg(F.sum(n)).first()[0] or 0
+    frequent = F.col(n) > share * total
+    hot, others = F.broadcast(groups.where(frequent)), groups.where(~frequent)
+    rest = rows.join(F.broadcast(groups.where(frequent).select(key)), key, "left_anti").join(others, key)
+    return rows.join(hot, key).unionByName(rest)

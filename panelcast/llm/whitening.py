@@ -15,15 +15,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.tables import read_table, stored
+from panelcast.llm.tables import join_counted, read_table, stored
 
 GRID = 64
 SHIFT = 1_000_000
 # Entries are put on the grid as long integers; a vector with an entry beyond this size counts as unusable.
 LARGEST = 1e9
 COMPONENTS = 32
-# A vector that this share of all rows has is joined by broadcast: there are at most 1,000 of them.
-HOT_SHARE = 0.001
 
 
 def on_grid(vectors: DataFrame, vector: str) -> DataFrame:
@@ -153,13 +151,10 @@ def whiten(vectors: DataFrame, vector: str = "embedding", components: int = COMP
         centre = summed(values, lambda y, weights: (y * weights[:, None]).sum(axis=0)[None], "double")[0] / model.n
         error = float(np.abs(covariance(values, centre, model.n) - np.eye(len(centre))).max())
 
-    total = rows.count()
-    result = done.select(F.col("values").alias("_x"), "whitened", "deviation", (F.col("copies") > HOT_SHARE * total).alias("hot"))
-    hot, other = result.where("hot").drop("hot"), result.where("not hot").drop("hot")
-    left = rows.join(F.broadcast(hot.select("_x")), "_x", "left_anti").join(other, "_x")
-    joined = rows.join(F.broadcast(hot), "_x").unionByName(left)
+    result = done.select(F.col("values").alias("_x"), "whitened", "deviation", F.col("copies").alias("_copies"))
+    joined = join_counted(rows, result, "_x", "_copies").drop("_x", "_copies")
     explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
-    return joined.drop("_x").select(
+    return joined.select(
         "*", explained.alias("explained"), F.lit(model.n).cast("long").alias("n"), F.lit(error).alias("identity_error")
     )
 
