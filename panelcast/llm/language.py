@@ -20,6 +20,8 @@ from panelcast.llm.tables import read_table
 DIMENSIONS = 512
 SYMBOLS = 1024
 UNKNOWN = "und"
+# Characters of training text that are turned into triples at a time.
+TEXT_BLOCK = 1 << 19
 
 
 @cache
@@ -58,7 +60,8 @@ def fit_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
+            # Some texts at a time: working memory is a large multiple of theirs.
+            for (lang, _), texts in batch.groupby(["lang", batch["text"].str.len().cumsum() // TEXT_BLOCK])["text"]:
                 vector = text_vector("\n".join(texts))
                 if vector is not None:
                     sums[lang] = sums.get(lang, 0) + vector.astype(np.float64)
