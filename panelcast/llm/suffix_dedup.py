@@ -173,11 +173,12 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     single = pieces.select("cell", F.col("at").alias("first"), F.col("at").alias("last"))
     # One row per cell with all of its runs, which are fewer than it has places.
     runs = search_shards(ready, length).union(single).groupBy("cell").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    runs = stored(runs.join(kinds.select("cell", "n"), "cell"), "runs")
 
     def span(first: Column, last: Column) -> Column:
         return F.struct((F.col("first") + first).alias("start"), (F.col("first") + last + length).alias("stop"))
 
-    partly = shared.where("mixed").join(runs, "cell").select("row", F.transform("runs", lambda run: span(run["first"], run["last"])).alias("spans"))
+    partly = join_counted(shared.where("mixed"), runs, "cell").select("row", F.transform("runs", lambda run: span(run["first"], run["last"])).alias("spans"))
     whole = shared.where("not mixed").select("row", F.array(span(F.lit(0), F.col("last") - F.col("first"))).alias("spans"))
     return partly.union(whole).groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
