@@ -244,7 +244,8 @@ class Backtest:
         return self._finish(out, name, folds=True)
 
     def normalized_target(self, models_: tuple[str, ...] | None = None):
-        """Holdout on per-hotel z-scored occupancy with train-only statistics, scored on both scales."""
+        """Holdout on per-hotel z-scored occupancy with train-only statistics, scored on both scales. Returns (metrics,
+        predictions, importances)."""
         settings = self._settings(models_)
         out = RunOutput()
         for dataset, numeric in self.wf.feature_sets().items():
@@ -254,8 +255,7 @@ class Backtest:
             test_z = preprocess.normalize_target(test, stats)
             r = fit_grid(train_z, test_z, {dataset: numeric}, settings, label="occupancy_z",
                          carry=("occupancy_z", "mean", "std"))
-            out.predictions += r.predictions
-            out.train_rows += r.train_rows
+            self._add(out, r)
         both = union_all(out.predictions).withColumnRenamed("prediction", "prediction_z").withColumn(
             "prediction", preprocess.denormalize(F.col("prediction_z"))
         )
@@ -272,7 +272,8 @@ class Backtest:
         )
         by_hotel = preds.groupBy(*keys, "hotel_id").agg(F.count(F.lit(1)).alias("test_rows"), *z, *raw)
         self.wf.materialize(by_hotel, "normalized_target_by_hotel")
-        return self.wf.materialize(result, "normalized_target_results"), preds
+        imps = self.wf.materialize(importances_frame(self.spark, out.importances).drop("fold"), "normalized_target_importances")
+        return self.wf.materialize(result, "normalized_target_results"), preds, imps
 
     def fold_selection(self, k: int = 8, models_: tuple[str, ...] = (RIDGE,), name: str = "fold_selection"):
         """Walk-forward folds scored with three feature sets on the same rows: the baseline, the baseline

@@ -253,7 +253,7 @@ def run_holdout_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_normalized_target_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout grid trained on per-hotel z-scores, scored on both scales."""
-    results, _ = Backtest(Workflow(spark, folder, name="normalized_target_comparison")).normalized_target()
+    results, _, _ = Backtest(Workflow(spark, folder, name="normalized_target_comparison")).normalized_target()
     return results
 
 
@@ -344,8 +344,8 @@ def run_walk_forward_importances(spark: SparkSession, folder: str) -> DataFrame:
     return imps.where(F.col("model") == FOREST).select(F.col("fold").cast("int"), "dataset", "feature", "importance")
 
 
-def run_feature_ablation(spark: SparkSession, folder: str, sizes=(0, 3, 5, 8), trees: int = 100) -> DataFrame:
-    """Forest error as the baseline gains the top 0, 3, 5 or 8 signal lags; hotel as a numeric code.
+def run_feature_ablation_folds(spark: SparkSession, folder: str, sizes=(0, 3, 5, 8), trees: int = 100) -> DataFrame:
+    """Forest error in each fold as the baseline gains the top 0, 3, 5 or 8 signal lags; hotel as a numeric code.
 
     Each set keeps its own complete rows and its own two fraction folds; no preprocessing.
     """
@@ -363,10 +363,18 @@ def run_feature_ablation(spark: SparkSession, folder: str, sizes=(0, 3, 5, 8), t
             train, test = splits.fold_rows(data, f, "train"), splits.fold_rows(data, f, "test")
             model = models.fit_forest(train, trees=trees, min_leaf=3, seed=42)
             pred = model.transform(test).select("occupancy_rate", "prediction")
-            m = pred.agg(*regression_metric_aggs()).collect()[0]
-            rows.append((label, f.fold, m["MAE"], m["RMSE"], m["R2"]))
-    per_fold = spark.createDataFrame(rows, "feature_set string, fold string, MAE double, RMSE double, R2 double")
-    return per_fold.groupBy("feature_set").agg(
+            m = pred.agg(F.count("*").alias("n"), *regression_metric_aggs()).collect()[0]
+            rows.append((label, f.fold, str(f.test_start), str(f.test_end), train.count(), m["n"], m["MAE"], m["RMSE"], m["R2"]))
+    schema = (
+        "feature_set string, fold string, test_start string, test_end string, train_rows long, test_rows long, "
+        "MAE double, RMSE double, R2 double"
+    )
+    return wf.materialize(spark.createDataFrame(rows, schema), "feature_ablation_folds")
+
+
+def run_feature_ablation(spark: SparkSession, folder: str, sizes=(0, 3, 5, 8), trees: int = 100) -> DataFrame:
+    """Forest error as the baseline gains signal lags, averaged over the folds of ``run_feature_ablation_folds``."""
+    return run_feature_ablation_folds(spark, folder, sizes, trees).groupBy("feature_set").agg(
         F.avg("MAE").alias("avg_MAE"), F.avg("RMSE").alias("avg_RMSE"), F.avg("R2").alias("avg_R2")
     )
 
