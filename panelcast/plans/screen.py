@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import partial, screening
 from panelcast.operators.features import feature_panel
+from panelcast.operators.shift_test import shift_test, with_adjusted_p
 from panelcast.plans.workflow import Workflow
 
 
@@ -142,3 +143,10 @@ def run_partial_lag_screen(spark: SparkSession, folder: str) -> DataFrame:
     sweep = screening.lag_sweep(rows.withColumnRenamed("date", "stay_date"), wf.signals, axis=wf.axis)
     partial_r = partial.partial_correlations(rows, wf.axis, wf.signals)
     return wf.materialize(partial.rank_partial(sweep, partial_r), "partial_lag_screen")
+
+
+def run_signal_shift_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ranked signal, how often it correlates as strongly with occupancy when moved around the date axis: the p-value of
+    its lead, and the same allowing for the number of signals tried."""
+    wf = Workflow(spark, folder, name="signal_shift_test")
+    return with_adjusted_p(wf.materialize(shift_test(wf.observations, wf.axis, wf.signals, wf.ranked), "signal_shifts"))
