@@ -4,8 +4,8 @@ A signal has one value per date, shared by every property reporting that date. P
 (property, date) pairs therefore factor through per-date sums of the target: the panel is reduced to one
 row per date *before* it meets the signals, and the join fans out over dates x signals x lags instead of
 rows x signals x lags. The result is exact, and the shuffle no longer grows with the number of properties.
-Spearman ranks are computed over distinct values with cumulative counts, so the sort per signal is bounded
-by the number of distinct values rather than the number of rows.
+Sums that differ per property, or need the target's ranks, are matrix products along the date axis
+(``date_matrices``), so the pairs themselves never become rows.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.stats import pearson_from_moments, t_test_p_value
+from panelcast.operators.date_matrices import VALUE_RANGES, target_rank_sums
 from panelcast.operators.panel import SIGNAL_LAGS, date_axis, signal_lags
 
 MIN_PAIRS = 11
@@ -103,32 +104,36 @@ def _average_ranks(df: DataFrame, group: str, value: str, weight: str) -> DataFr
 
 
 def spearman_same_day(observations: DataFrame, signals: DataFrame, axis: DataFrame | None = None) -> DataFrame:
-    """feature, n and spearman_rho of same-day (occupancy, signal) pairs pooled over properties."""
+    """feature and spearman_rho of same-day (occupancy, signal) pairs pooled over properties.
+
+    A signal's own ranks follow from one row per date. The target's ranks differ between signals that cover different
+    dates; their sums come from products of the counts per value and date with each signal's dates, range by range.
+    """
     axis = date_axis(observations) if axis is None else axis
-    hist = (
-        observations.where(F.col("occupancy_rate").isNotNull())
-        .groupBy(F.col("stay_date").alias("date"), F.col("occupancy_rate").alias("y"))
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    xs = axis_signals(axis, signals).select("date", "feature", F.col("lagged_value").alias("x"))
-    pairs = hist.join(xs, "date")
-    ry = _average_ranks(pairs, "feature", "y", "c")
-    rx = _average_ranks(pairs, "feature", "x", "c")
-    ranked = pairs.join(ry, ["feature", "y"]).join(rx, ["feature", "x"])
-    a, b, c = F.col("x_rank"), F.col("y_rank"), F.col("c")
-    m = ranked.groupBy("feature").agg(
-        F.sum(c).alias("n"),
-        F.sum(c * a).alias("sx"),
-        F.sum(c * a * a).alias("sxx"),
-        F.sum(c * b).alias("sy"),
-        F.sum(c * b * b).alias("syy"),
-        F.sum(c * a * b).alias("sxy"),
-        F.min(a).alias("xmin"),
-        F.max(a).alias("xmax"),
-        F.min(b).alias("ymin"),
-        F.max(b).alias("ymax"),
+    rated = observations.where(F.col("occupancy_rate").isNotNull())
+    places = F.broadcast(axis.select("date", "position"))
+    hist = rated.groupBy(F.col("stay_date").alias("date"), F.col("occupancy_rate").alias("y")).agg(F.count(F.lit(1)).alias("c"))
+    per_date = rated.groupBy(F.col("stay_date").alias("date")).agg(F.count(F.lit(1)).alias("c"))
+    xs = axis_signals(axis, signals).where("lagged_value is not null").select("date", "feature", F.col("lagged_value").alias("x"))
+    xs = xs.join(F.broadcast(per_date), "date")
+    ranked = xs.join(_average_ranks(xs, "feature", "x", "c"), ["feature", "x"]).join(places, "date")
+    shares = [i / VALUE_RANGES for i in range(1, VALUE_RANGES)]
+    bounds = sorted(set(rated.approxQuantile("occupancy_rate", shares, 0.005)))
+    parts = target_rank_sums(hist.join(places, "date"), ranked, bounds)
+    earlier = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("double")
+    b, n = F.col("below"), F.col("n")
+    y = parts.withColumn("below", below).groupBy("feature").agg(
+        F.sum(n).alias("n"),
+        F.sum("sx").alias("sx"),
+        F.sum(n * b + F.col("sr")).alias("sy"),
+        F.sum(n * b * b + 2 * b * F.col("sr") + F.col("srr")).alias("syy"),
+        F.sum(F.col("sx") * b + F.col("sxr")).alias("sxy"),
+        F.sum("distinct_values").alias("ymax"),
     )
-    return m.select("feature", pooled_r().alias("spearman_rho"))
+    a, c = F.col("x_rank"), F.col("c")
+    x = ranked.groupBy("feature").agg(F.sum(c * a * a).alias("sxx"), F.min(a).alias("xmin"), F.max(a).alias("xmax"))
+    return y.withColumn("ymin", F.lit(1)).join(x, "feature").select("feature", pooled_r().alias("spearman_rho"))
 
 
 def same_day_screen(observations: DataFrame, signals: DataFrame, min_n: int = MIN_PAIRS,
