@@ -1,7 +1,7 @@
 """Sums over (observation, signal) pairs as matrix products along the date axis.
 
 A signal has one value per date, so pairing it with every observation repeats the same numbers for each property. Here the
-observations of a range of values become a matrix with one column per date, and so do the
+observations of a block of properties, or of a range of values, become a matrix with one column per date, and so do the
 signals of a block; products of the two give the sums of all pairs, and no pair is ever a row. Blocks bound the memory of
 a task; their number grows with properties and signals, and the axis is bounded by the calendar.
 """
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIGNALS_PER_BLOCK = 200
+HOTELS_PER_BLOCK = 500
 VALUE_RANGES = 32
 # Entries of one dense block of distinct values by dates.
 CHUNK_CELLS = 1_000_000
 
+HOTEL_SUMS = "feature string, lag_days int, n long, sx double, sy double, sxx double, syy double, sxy double"
 RANK_SUMS = "feature string, part int, n long, distinct_values long, sx double, sr double, srr double, sxr double"
 
 
@@ -58,6 +60,71 @@ def _dense(shape: tuple[int, int], rows: np.ndarray, columns: np.ndarray, *weigh
     return [np.bincount(flat, w, shape[0] * shape[1]).astype(float).reshape(shape) for w in weights]
 
 
+def _codes(owner: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whole numbers that are equal within an owner exactly where its values are, so that their sums are exact."""
+    order = np.lexsort((values, owner))
+    o, v = owner[order], values[order]
+    step = np.r_[0, np.cumsum(v[1:] != v[:-1])]
+    first = np.r_[True, o[1:] != o[:-1]]
+    codes = np.empty(len(values))
+    codes[order] = step - np.maximum.accumulate(np.where(first, step, 0))
+    return codes
+
+
+def _varies(n: np.ndarray, s: np.ndarray, ss: np.ndarray) -> np.ndarray:
+    return n * ss > s * s
+
+
+def hotel_signal_sums(observations: DataFrame, signals: DataFrame, axis: DataFrame, lags: tuple[int, ...], min_n: int) -> DataFrame:
+    """Moments of the pairs of each property with each signal and lag: hotel_id and the columns of ``HOTEL_SUMS``.
+
+    Kept are those with at least ``min_n`` pairs over which both sides vary.
+    """
+    lags = tuple(int(k) for k in lags)
+    places = F.broadcast(axis.select("date", "position"))
+    obs = observations.where("occupancy_rate is not null").join(places, F.col("stay_date") == F.col("date"))
+    values = signals.where("value is not null").join(places, F.col("obs_date") == F.col("date"))
+    signal_blocks, hotel_blocks = _blocks(signals, "feature", SIGNALS_PER_BLOCK), _blocks(observations, "hotel_id", HOTELS_PER_BLOCK)
+    left = obs.select(F.pmod(F.hash("hotel_id"), F.lit(hotel_blocks)).alias("hotel_block"), "hotel_id", "position",
+                      F.col("occupancy_rate").cast("double").alias("y"))
+    left = _copies(left, "signal_block", signal_blocks)
+    right = _copies(_series(values, signal_blocks, ["value"]), "hotel_block", hotel_blocks)
+    id_type = observations.schema["hotel_id"].dataType.simpleString()
+
+    def sums(hotels: pa.Table, series: pa.Table) -> pa.Table:
+        if not len(hotels) or not len(series):
+            return empty
+        ids = hotels["hotel_id"].combine_chunks().dictionary_encode("encode")
+        hotel, day, y = ids.indices.to_numpy(), hotels["position"].to_numpy(), hotels["y"].to_numpy()
+        days = int(day.max()) + 1
+        code = _codes(hotel, y)
+        shape = (len(ids.dictionary), days)
+        count, sy, syy, cy, cyy = _dense(shape, hotel, day, np.ones(len(y)), y, y * y, code, code * code)
+        owner, position, x = _positions_and_values(series, "value")
+        code = _codes(owner, x)
+        parts = []
+        for lag in lags:
+            inside = position + lag < days
+            at = (position + lag)[inside]
+            xs = [w[inside] for w in (np.ones(len(x)), x, x * x, code, code * code)]
+            known, sx, sxx, cx, cxx = (m.T for m in _dense((len(series), days), owner[inside], at, *xs))
+            n = count @ known
+            keep = (n >= min_n) & _varies(n, count @ cx, count @ cxx) & _varies(n, cy @ known, cyy @ known)
+            row, column = np.nonzero(keep)
+            parts.append(pa.table({
+                "hotel_id": ids.dictionary.take(pa.array(row)), "feature": series["feature"].combine_chunks().take(pa.array(column)),
+                "lag_days": pa.array(np.full(len(row), lag, "int32")), "n": pa.array(n[keep].astype("int64")),
+                "sx": (count @ sx)[keep], "sy": (sy @ known)[keep], "sxx": (count @ sxx)[keep],
+                "syy": (syy @ known)[keep], "sxy": (sy @ sx)[keep],
+            }))
+        return pa.concat_tables(parts)
+
+    empty = observations.select("hotel_id").limit(0).selectExpr(
+        "hotel_id", *[f"cast(null as {c.split()[1]}) as {c.split()[0]}" for c in HOTEL_SUMS.split(", ")]).toArrow()
+    keys = ["hotel_block", "signal_block"]
+    return left.groupBy(keys).cogroup(right.groupBy(keys)).applyInArrow(sums, f"hotel_id {id_type}, {HOTEL_SUMS}")
+
+
 def target_rank_sums(histogram: DataFrame, ranked: DataFrame, bounds: list[float]) -> DataFrame:
     """Per signal and range of target values, the sums that rank correlation needs (the columns of ``RANK_SUMS``).
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.stats import pearson_from_moments, t_test_p_value
-from panelcast.operators.date_matrices import VALUE_RANGES, target_rank_sums
+from panelcast.operators.date_matrices import VALUE_RANGES, hotel_signal_sums, target_rank_sums
 from panelcast.operators.panel import SIGNAL_LAGS, date_axis, signal_lags
 
 MIN_PAIRS = 11
@@ -293,31 +293,12 @@ def best_lag_overlay(observations: DataFrame, signals: DataFrame, ranked: DataFr
 
 def per_hotel_lag_screen(observations: DataFrame, signals: DataFrame, lags=(0,) + tuple(SIGNAL_LAGS),
                          min_n: int = MIN_PAIRS, axis: DataFrame | None = None) -> DataFrame:
-    """Correlation of each signal and lag with each property's own occupancy.
-
-    The lagged signals form a date-level table (dates x signals x lags); each observation meets its date's
-    rows and the pairs flow straight into a partial aggregate per (property, signal, lag).
-    """
+    """Correlation of each signal and lag with each property's own occupancy, for at least ``min_n`` pairs on which both
+    vary; the sums over pairs are matrix products, so no pair becomes a row."""
     axis = date_axis(observations) if axis is None else axis
-    same = [k for k in lags if k == 0]
-    shifted = [k for k in lags if k != 0]
-    parts = ([axis_signals(axis, signals)] if same else []) + ([signal_lags(axis, signals, shifted)] if shifted else [])
-    lagged = parts[0]
-    for p in parts[1:]:
-        lagged = lagged.unionByName(p)
-    obs = observations.where(F.col("occupancy_rate").isNotNull()).select(
-        F.col("stay_date").alias("date"), "hotel_id", F.col("occupancy_rate").alias("y")
-    )
-    pairs = obs.join(lagged, "date")
-    x, y = F.col("lagged_value"), F.col("y")
-    m = pairs.groupBy("hotel_id", "feature", "lag_days").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"),
-        F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"), F.min(x).alias("xmin"), F.max(x).alias("xmax"),
-        F.min(y).alias("ymin"), F.max(y).alias("ymax"),
-    )
-    m = m.where((F.col("n") >= min_n) & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")))
-    return m.select("hotel_id", "feature", F.col("lag_days").cast("int").alias("lag_days"),
-                    F.col("n").cast("long").alias("n"), pooled_r().alias("pearson_r"))
+    m = hotel_signal_sums(observations, signals, axis, lags, min_n)
+    r = pearson_from_moments("n", "sx", "sy", "sxx", "syy", "sxy", F.lit(True), F.lit(True))
+    return m.select("hotel_id", "feature", "lag_days", "n", r.alias("pearson_r"))
 
 
 def _feature_prefixes(features: DataFrame) -> DataFrame:
