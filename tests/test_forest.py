@@ -1,9 +1,13 @@
 """Forests that take the hotel as inputs: their splits, their order of work, and many hotels."""
 
+import os
+import subprocess
+import sys
 import time
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from panelcast.operators import forest
@@ -46,3 +50,14 @@ def test_a_hotel_more_is_not_an_input_more_at_every_row(spark):
     _, model = fit(rows, trees=100)
     assert time.perf_counter() - start < 60
     assert model.totalNumNodes > 100
+
+
+def test_trees_grow_on_executors_without_this_package(scratch):
+    tasks = [
+        forest._pack([], 0.0, 1.0), forest._drawn_totals(1, 1, 42, 1), forest._choose(3, 1, 16, None, None),
+        forest._add_up(0, 1, 1, 42, 3, 1, 16, None, None, None, None),
+    ]
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer)"
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), cwd=scratch, env=env, capture_output=True)
+    assert not done.returncode, done.stderr.decode()[-500:]
