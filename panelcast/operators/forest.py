@@ -2,8 +2,8 @@
 
 A learner that is given a column per hotel does work for every hotel at every row. Here a row adds only to its own hotel:
 the rows of a hotel stay in one block, so the block alone finds the best indicator split of each node. Numeric inputs are
-cut into bins, whose counts and sums of all blocks are added up before the best split is chosen. The driver keeps only the
-trees.
+cut into bins, whose counts and sums of all blocks are added up before the best split is chosen. Inputs that share few joint
+values, such as all that follow from the date, are counted in one pass. The driver keeps only the trees.
 
 Targets are counted in whole steps of their range / 2^24, so sums are exact, and a fixed seed gives the same trees however
 the rows arrive.
@@ -11,6 +11,7 @@ the rows arrive.
 
 from __future__ import annotations
 
+import pickle
 import sys
 from dataclasses import dataclass
 
@@ -26,12 +27,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 500_000
 CACHED_ROWS = 16_384
+JOINT_VALUES = 4_096
+PROBED_ROWS = 50_000
 STEPS = 1 << 24
 NEVER = 1 << 40
 # How often a row is drawn into a tree: Poisson with mean 1, looked up by 16 random bits.
 _TIMES = np.arange(12)
 _CHANCE = np.exp(-1) / np.cumprod(np.maximum(_TIMES, 1))
 DRAWN = np.searchsorted(np.cumsum(_CHANCE), (np.arange(65536) + 0.5) / 65536).astype(np.uint8)
+# The least bits with which a row is drawn once, twice, and so on.
+AT_LEAST = [np.uint16(np.argmax(times <= DRAWN)) for times in range(1, int(DRAWN.max()) + 1)]
 
 
 def _into_bins(columns: list[np.ndarray], cuts: list[np.ndarray]) -> np.ndarray:
@@ -121,55 +126,129 @@ def _cuts(rows: DataFrame, names: list[str], max_bins: int) -> list[np.ndarray]:
     return out
 
 
+def _together(bins: np.ndarray) -> list[list[int]]:
+    """Groups of inputs to be counted in one pass: first those that share few joint values, as inputs that follow from the
+    date do, then pairs. Groups only save work; they never change a sum."""
+    some = bins[:: -(-len(bins) // PROBED_ROWS)].astype(np.int64)
+    left, first, code = list(range(bins.shape[1])), [], np.zeros(len(some), np.int64)
+    while left:
+        joint = {i: np.unique(code * 256 + some[:, i]) for i in left}
+        best = min(left, key=lambda i: len(joint[i]))
+        if first and len(joint[best]) > JOINT_VALUES:
+            break
+        code = np.searchsorted(joint[best], code * 256 + some[:, best])
+        first.append(best)
+        left.remove(best)
+    return [group for group in (first, *(left[i : i + 2] for i in range(0, len(left), 2))) if group]
+
+
+def _joint_codes(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number among the different rows of ``columns``, and those different rows."""
+    code = np.zeros(len(columns), np.int64)
+    for column in columns.T:
+        _, at, code = np.unique(code * 256 + column, return_index=True, return_inverse=True)
+    return code, columns[at]
+
+
 def _pack(cuts, low, width):
-    """One row per block of hotels: its rows' bins, hotels and targets as arrays, in an order set by their content."""
+    """One row per block: its rows' targets, hotels and groups of inputs. Which row is drawn how often goes by an order set by
+    their content; they are stored by the first group, so that neighbours add to neighbouring sums."""
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         bins = _into_bins([rows[f"x{i}"].to_numpy() for i in range(len(cuts))], cuts)
         y = np.rint((rows["y"].to_numpy() - low) / width * STEPS).astype(np.int32) - STEPS // 2
         hotels = rows["hotel"].to_numpy()
         order = np.lexsort([*bins.T, y, hotels])
-        arrays = [a[order].tobytes() for a in (bins, y, hotels)]
-        return pd.DataFrame([(int(rows["block"].iloc[0]), *arrays)], columns=["block", "bins", "y", "hotels"])
+        groups = [(inputs, *_joint_codes(bins[order][:, inputs])) for inputs in _together(bins[order])]
+        stored = np.argsort(groups[0][1], kind="stable") if groups else np.arange(len(y))
+        ids, codes = np.unique(hotels[order][stored], return_inverse=True)
+        groups = [(inputs, code[stored].astype(np.int32), values) for inputs, code, values in groups]
+        data = pickle.dumps((stored.astype(np.int32), y[order][stored], codes.astype(np.int32), ids, groups))
+        return pd.DataFrame([(int(rows["block"].iloc[0]), data)], columns=["block", "data"])
 
     return pack
 
 
-class _Sample:
-    """The rows of one block that one tree has drawn."""
-
-    def __init__(self, block, tree: int, seed: int):
-        number, bins, y, self.codes, self.ids = block
-        bits = np.random.Generator(np.random.SFC64([seed, tree, number])).integers(0, 65536, len(y), np.uint16)
-        times = DRAWN.take(bits)
-        self.rows = np.flatnonzero(times)
-        self.times = times.take(self.rows).astype(np.float64)
-        self.y = y.take(self.rows) * self.times
-        self.all_bins = bins
-
-    def nodes(self, level: int, feature, value) -> np.ndarray:
-        """Each row's node at ``level``, found for as many rows at once as a processor's cache holds."""
-        self.bins = self.all_bins.take(self.rows, axis=0)
-        self.codes = self.codes.take(self.rows)
-        nodes = np.zeros(len(self.rows), np.int64)
-        for start in range(0, len(nodes) if level else 0, CACHED_ROWS):
+class _Block:
+    """The rows of one block: targets, and a code per row for the hotel and for each group of inputs."""
+
+    def __init__(self, number: int, data: bytes, bins: int):
+        self.number = number
+        order, y, codes, self.ids, groups = pickle.loads(data)
+        self.order = order.astype(np.int64)
+        self.y = y.astype(np.float64)
+        self.codes = [codes.astype(np.int64), *(code.astype(np.int64) for _, code, _ in groups)]
+        self.groups = [(inputs, values) for inputs, _, values in groups]
+        # Per joint value, a one at the bin of each of its inputs: a product with it turns joint sums into those of bins.
+        self.ones = [(values[:, :, None] == np.arange(bins)).reshape(len(values), -1).astype(np.float64) for _, values in self.groups]
+
+    def drawn(self, tree: int, seed: int) -> np.ndarray:
+        """How often one tree has drawn each row."""
+        size = len(self.y)
+        raw = np.random.SFC64([seed, tree, self.number]).random_raw(-(-size // 4)).astype("<u8")
+        bits = raw.view("<u2")[:size]
+        times = np.zeros(size, np.uint8)
+        for least in AT_LEAST:
+            times += bits >= least
+        return times[self.order]
+
+    def ways(self, level: int, feature, value, inputs: int) -> list[np.ndarray]:
+        """Per hotel, and per joint value of each group: the nodes of ``level`` that its own splits leave open, one bit each,
+        64 to a word. A row's node is the only one that its hotel and all its groups leave open."""
+        words = -(-(2**level) // 64)
+        place = {i: (g, j) for g, (members, _) in enumerate(self.groups, 1) for j, i in enumerate(members)}
+        out = [np.full((words, n), _bits(0, min(2**level, 64))) for n in (len(self.ids), *(len(values) for _, values in self.groups))]
+        for above in range(level):
+            half = 2 ** (level - above - 1)
+            for node in range(2**above):
+                f, v = int(feature[2**above - 1 + node]), value[2**above - 1 + node]
+                g, j = place[f] if f < inputs else (0, 0)
+                right = self.groups[g - 1][1][:, j] > v if g else self.ids == v
+                first = 2 * node * half
+                for word in range(first // 64, (first + 2 * half - 1) // 64 + 1):
+                    to_left, to_right = (_bits(start - 64 * word, half) for start in (first, first + half))
+                    out[g][word] &= np.where(right, ~to_left, ~to_right)
+        return out
+
+    def keys(self, times, ways: list[np.ndarray], place: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """Columns of the drawn rows: how often, target, and for the hotel and each group where the row adds to its table of
+        codes x places. ``place`` belongs to a node. Worked out for as many rows at once as a processor's cache holds."""
+        # A power of two as a float shows the number of its bit in the exponent; no bit means that another word has the node.
+        at = np.zeros((len(ways[0]), 1023 + 64), np.int64)
+        at[:, 1023 : 1023 + len(place)] = place.reshape(len(at), -1)
+        width, end = place.max() + 1, 0
+        for start in range(0, len(times), CACHED_ROWS):
             part = slice(start, start + CACHED_ROWS)
-            node, bins, codes = nodes[part], self.bins[part], self.codes[part]
-            for above in range(level):
-                node = _children(node, above, feature, value, bins, lambda at, codes=codes: self.ids.take(codes.take(at)))
-            nodes[part] = node
-        return nodes
-
-
-def _blocks(frames, inputs: int):
+            rows = np.flatnonzero(times[part] > 0)
+            out = room[:, end : end + len(rows)]
+            end += len(rows)
+            out[0] = times[part][rows]
+            np.multiply(self.y[part][rows], out[0], out=out[1])
+            codes = [code[part][rows] for code in self.codes]
+            node = np.zeros(len(rows), np.int64)
+            for word, places in enumerate(at):
+                left = ways[0][word][codes[0]]
+                for way, code in zip(ways[1:], codes[1:], strict=True):
+                    left &= way[word][code]
+                node += places[(left.astype(np.float64).view(np.int64) >> 52) & 2047]
+            for key, code in zip(out[2:].view(np.int64), codes, strict=True):
+                np.multiply(code, width, out=key)
+                key += node
+        return room[:, :end]
+
+
+def _bits(start: int, count: int) -> np.int64:
+    """A word with ones at ``count`` places from ``start``, as far as they lie in it."""
+    ones = ((1 << count) - 1) << start if start >= 0 else ((1 << count) - 1) >> -start
+    return np.uint64(ones & (1 << 64) - 1).astype(np.int64)
+
+
+def _blocks(frames, bins: int):
     """{first tree of the task's share: its blocks}."""
     out: dict[int, list] = {}
     for frame in frames:
         for row in frame.itertuples():
-            y = np.frombuffer(row.y, np.int32)
-            ids, codes = np.unique(np.frombuffer(row.hotels, np.int64), return_inverse=True)
-            bins = np.frombuffer(row.bins, np.uint8).reshape(len(y), inputs)
-            out.setdefault(row.share, []).append((row.block, bins, y, codes, ids))
+            out.setdefault(row.share, []).append(_Block(row.block, row.data, bins))
     return out.items()
 
 
@@ -180,16 +259,18 @@ def _score(n, s, all_n, all_s, min_leaf):
     return np.where((n >= min_leaf) & (all_n - n >= min_leaf), score, -np.inf)
 
 
-def _add_up(level, trees, shares, seed, min_leaf, inputs, bins, feature, value, n, s):
+def _add_up(level, trees, shares, seed, min_leaf, inputs, bins, feature, value, n, s, by_hotel=True):
     """Per tree, over the task's blocks: counts and sums of every open node's bins, and its best hotel."""
 
     def run(frames):
-        for share, blocks in _blocks(frames, inputs):
+        for share, blocks in _blocks(frames, bins):
+            room = np.empty((max(2 + len(b.codes) for b in blocks), max(len(b.y) for b in blocks)))
             for tree in range(share, trees, shares):
                 opened = np.flatnonzero(n[tree] >= 2 * min_leaf)
                 if not len(opened):
                     continue
                 k = len(opened)
+                # Rows in closed nodes add to one more place, which is left out.
                 place = np.full(2**level, k)
                 place[opened] = np.arange(k)
                 all_n, all_s = n[tree][opened], s[tree][opened]
@@ -197,26 +278,23 @@ def _add_up(level, trees, shares, seed, min_leaf, inputs, bins, feature, value,
                 best = np.zeros((4, k))
                 best[0] = -np.inf
                 for block in blocks:
-                    sample = _Sample(block, tree, seed)
-                    node = place.take(sample.nodes(level, feature[tree], value[tree]))
-                    # Two inputs share one pass; their own sums are the margins of the joint table.
-                    for i in range(0, inputs, 2):
-                        pair = sample.bins[:, i : i + 2]
-                        size = bins ** pair.shape[1]
-                        key = node * size + pair[:, 0]
-                        if pair.shape[1] == 2:
-                            key += pair[:, 1].astype(np.int64) * bins
-                        for part, weights in enumerate((sample.times, sample.y)):
-                            table = np.bincount(key, weights, (k + 1) * size)[: k * size].reshape(k, -1, bins)
-                            totals[part, :, i] += table.sum(axis=1)
-                            if pair.shape[1] == 2:
-                                totals[part, :, i + 1] += table.sum(axis=2)
-                    width = len(sample.ids)
-                    key = node * width + sample.codes
-                    own_n, own_s = (np.bincount(key, x, (k + 1) * width)[: k * width].reshape(k, width) for x in (sample.times, sample.y))
+                    ways = block.ways(level, feature[tree], value[tree], inputs)
+                    columns = block.keys(block.drawn(tree, seed), ways, place, room[: 2 + len(block.codes)])
+
+                    def tables(group, size, columns=columns, width=place.max() + 1):
+                        """Per code and open node, the count and the sum of its rows."""
+                        key = columns[2 + group].view(np.int64)
+                        return [np.bincount(key, x, size * width).reshape(size, width)[:, :k] for x in columns[:2]]
+
+                    for group, ((members, values), ones) in enumerate(zip(block.groups, block.ones, strict=True), 1):
+                        for total, table in zip(totals, tables(group, len(values)), strict=True):
+                            total[:, members] += (table.T @ ones).reshape(k, len(members), bins)
+                    if not by_hotel:
+                        continue
+                    own_n, own_s = (table.T for table in tables(0, len(block.ids)))
                     score = _score(own_n, own_s, all_n[:, None], all_s[:, None], min_leaf)
                     at = np.arange(k), score.argmax(axis=1)
-                    found = np.stack([score[at], sample.ids[at[1]], own_n[at], own_s[at]])
+                    found = np.stack([score[at], block.ids[at[1]], own_n[at], own_s[at]])
                     better = (found[0] > best[0]) | ((found[0] == best[0]) & (found[1] < best[1]))
                     best = np.where(better, found, best)
                 arrays = totals[0].astype(np.int32), totals[1].astype(np.int64), best
@@ -251,12 +329,15 @@ def _choose(min_leaf, inputs, bins, n, s):
     return choose
 
 
-def _drawn_totals(trees, shares, seed, inputs):
+def _drawn_totals(trees, shares, seed, bins):
     def run(frames):
-        for share, blocks in _blocks(frames, inputs):
+        for share, blocks in _blocks(frames, bins):
             for tree in range(share, trees, shares):
-                drawn = [_Sample(block, tree, seed) for block in blocks]
-                yield pd.DataFrame({"tree": [tree], "n": [sum(d.times.sum() for d in drawn)], "s": [sum(d.y.sum() for d in drawn)]})
+                n = s = 0.0
+                for block in blocks:
+                    times = block.drawn(tree, seed)
+                    n, s = n + times.sum(dtype=np.int64), s + (block.y * times).sum()
+                yield pd.DataFrame({"tree": [tree], "n": [n], "s": [s]})
 
     return run
 
@@ -268,6 +349,7 @@ def grow_forest(train: DataFrame, inputs: list[Column], hotel: Column | None = N
 
     ``hotel`` is the numeric id whose indicators are inputs too, ``hotels`` their order among the importances.
     """
+    by_hotel = hotel is not None
     spark, names = train.sparkSession, [f"x{i}" for i in range(len(inputs))]
     hotel = F.lit(0).cast("long") if hotel is None else hotel.cast("long")
     columns = [x.cast("double").alias(c) for x, c in zip(inputs, names, strict=True)]
@@ -280,22 +362,23 @@ def grow_forest(train: DataFrame, inputs: list[Column], hotel: Column | None = N
     blocks = -(-size // BLOCK_ROWS)
     # Few tasks share the rows of a tree, as each adds a table of sums; the trees are shared out between more of them.
     parts = max(min(blocks, 8), -(-blocks // 8))
-    shares = min(trees, -(-2 * spark.sparkContext.defaultParallelism // parts))
-    packed = rows.withColumn("block", F.pmod(F.xxhash64("hotel"), F.lit(blocks)).cast("int")).groupBy("block").applyInPandas(
-        _pack(cuts, low, width), "block int, bins binary, y binary, hotels binary"
-    )
-    packed = packed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    shares = min(trees, -(-4 * spark.sparkContext.defaultParallelism // parts))
+    stored = rows.withColumn("block", F.pmod(F.xxhash64("hotel"), F.lit(blocks)).cast("int")).groupBy("block").applyInPandas(
+        _pack(cuts, low, width), "block int, data binary"
+    ).persist()
+    packed = stored.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
     task = F.col("block") % parts * shares + F.col("share")
     packed = packed.repartitionByRange(parts * shares, task).persist()
 
     feature = np.zeros((trees, 2**max_depth - 1), np.int64)
     value, gain = np.full(feature.shape, NEVER), np.zeros(feature.shape)
-    totals = packed.mapInPandas(_drawn_totals(trees, shares, seed, len(inputs)), "tree int, n double, s double")
+    totals = packed.mapInPandas(_drawn_totals(trees, shares, seed, max_bins), "tree int, n double, s double")
     totals = totals.groupBy("tree").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).toPandas().sort_values("tree")
+    stored.unpersist()
     n, s = (totals[[c]].to_numpy() for c in ("n", "s"))
     for level in range(max_depth):
         sums = packed.mapInPandas(
-            _add_up(level, trees, shares, seed, min_leaf, len(inputs), max_bins, feature, value, n, s),
+            _add_up(level, trees, shares, seed, min_leaf, len(inputs), max_bins, feature, value, n, s, by_hotel),
             "tree int, counts binary, sums binary, hotels binary",
         )
         found = sums.groupBy("tree").applyInPandas(

@@ -44,6 +44,14 @@ def test_order_and_number_of_tasks_leave_the_trees_alone(spark, monkeypatch):
         assert np.array_equal(*(getattr(t, part) for t in trees))
 
 
+def test_inputs_that_follow_from_the_date_are_counted_together():
+    day = np.arange(20_000) % 900
+    own = np.random.default_rng(5).integers(0, 16, (3, len(day)))
+    bins = np.stack([own[0], day % 7, own[1], day // 60, day * 31 % 16, own[2]], axis=1).astype(np.uint8)
+    first, *pairs = forest._together(bins)
+    assert set(first) == {1, 3, 4} and pairs == [[0, 2], [5]]
+
+
 def test_a_hotel_more_is_not_an_input_more_at_every_row(spark):
     rows = made_up_rows(spark, 3000, 10).cache()
     start = time.perf_counter()
