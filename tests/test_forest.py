@@ -52,6 +52,29 @@ def test_inputs_that_follow_from_the_date_are_counted_together():
     assert set(first) == {1, 3, 4} and pairs == [[0, 2], [5]]
 
 
+def test_without_hotels_rows_are_spread_and_only_inputs_split(spark, monkeypatch):
+    rows = made_up_rows(spark, 7, 300).select("a", "occupancy_rate", (F.col("hotel_id") == 1003).cast("int").alias("odd")).cache()
+    pack = forest._pack
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 300)
+    counted = spark.sparkContext.accumulator(0)
+
+    def counting(*args):
+        inner = pack(*args)
+
+        def run(frame):
+            counted.add(1)
+            return inner(frame)
+
+        return run
+
+    monkeypatch.setattr(forest, "_pack", counting)
+    model = forest.grow_forest(rows, [F.col("a"), F.col("odd")], trees=10, max_depth=3)
+    assert counted.value >= 7
+    assert (model.feature[model.gain > 0] < 2).all()
+    found = {(r.occupancy_rate, round(r.prediction, 1)) for r in model.transform(rows).collect() if not 45 <= r.a <= 55}
+    assert found == {(y, y) for y in (40.0, 60.0, 65.0, 85.0)}
+
+
 def test_a_hotel_more_is_not_an_input_more_at_every_row(spark):
     rows = made_up_rows(spark, 3000, 10).cache()
     start = time.perf_counter()
