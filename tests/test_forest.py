@@ -6,6 +6,7 @@ import sys
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -92,3 +93,31 @@ def test_trees_grow_on_executors_without_this_package(scratch):
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), cwd=scratch, env=env, capture_output=True)
     assert not done.returncode, done.stderr.decode()[-500:]
+
+
+def test_counts_and_targets_of_a_block_are_exact(monkeypatch):
+    """Each drawn row adds its count and target at once; parts of any length give the sums of a plain loop."""
+    rng = np.random.default_rng(3)
+    size, cuts = 5000, [np.arange(15) + 0.5] * 3
+    rows = pd.DataFrame(rng.integers(0, 16, (size, 3)).astype(float), columns=["x0", "x1", "x2"])
+    rows = rows.assign(y=rng.uniform(0, 100, size), hotel=rng.integers(0, 40, size), block=0)
+    block = forest._Block(0, forest._pack(cuts, 0.0, 100.0)(rows)["data"][0], 16)
+    times = block.drawn(0, 42)
+    feature, value = np.zeros(3, np.int64), np.full(3, 7)
+    ways, place = block.ways(1, feature, value, 3), np.arange(2)
+    group, at = next((g, members.index(0)) for g, (members, _) in enumerate(block.groups) if 0 in members)
+    node = (block.groups[group][1][block.codes[group + 1], at] > 7).astype(int)
+    for summed in (900_000, 700):
+        monkeypatch.setattr(forest, "SUMMED_ROWS", summed)
+        for code, (counts, sums) in zip(block.codes, block.tables(times, ways, place), strict=True):
+            expected = np.zeros((2, *counts.shape))
+            np.add.at(expected, (slice(None), code, node), np.stack([times, times * block.y]))
+            assert np.array_equal(expected, [counts, sums])
+
+
+def test_numbers_of_different_keys_follow_their_order(monkeypatch):
+    keys = np.random.default_rng(4).integers(0, 9000, 3000)
+    expected = np.unique(keys, return_inverse=True)[1]
+    for looked_up in (1 << 24, 100):
+        monkeypatch.setattr(forest, "LOOKED_UP", looked_up)
+        assert np.array_equal(forest._numbered(keys), expected)
